@@ -760,3 +760,15 @@ def model_disagreement(log: DataFrame, model_a: str = "lin128-v1", model_b: str
 
 def model_disagreement_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model_disagreement(T.score_log(spark, tables_dir))
+
+
+def class_matrix(df: DataFrame, actual: str, predicted: str, k: int = 3) -> DataFrame:
+    """All k x k (actual, predicted) cells with their counts, zeros included."""
+    return matrix_long(df.agg(*cell_counts(actual, predicted, k)), [], k)
+
+
+def logits_confusion(df: DataFrame, logits: str = "logits", actual: str = "actual_class_id", k: int = 3) -> DataFrame:
+    """Confusion cells of rows whose logits are k finite values, predicting the
+    first largest; other rows are left out."""
+    kept = df.where(S.valid_logits(logits, k)).withColumn("_p", S.argmax(logits))
+    return class_matrix(kept, actual, "_p", k)

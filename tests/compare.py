@@ -48,13 +48,24 @@ def rows_of_spark(df, columns):
     return [tuple(_row[c] for c in columns) for _row in df.collect()]
 
 
+def _close(a, b, tol) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or abs(a - b) <= tol
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same_rows(df, con, sql, places=9):
-    """Same columns in order, and the same multiset of rows up to ``places`` decimals."""
+    """Same columns in order, and the same multiset of rows, floats within 10**-places."""
     rel = con.sql(sql)
     cols = list(df.columns)
     assert [c.lower() for c in cols] == [c.lower() for c in rel.columns], (cols, rel.columns)
-    got = sorted((tuple(_norm(v, places) for v in r) for r in rows_of_spark(df, cols)), key=_key)
-    want = sorted((tuple(_norm(v, places) for v in r) for r in rel.fetchall()), key=_key)
+    coarse = max(places - 2, 1)
+    got = sorted((tuple(_norm(v, 12) for v in r) for r in rows_of_spark(df, cols)),
+                 key=lambda r: _key(tuple(_norm(v, coarse) for v in r)))
+    want = sorted((tuple(_norm(v, 12) for v in r) for r in rel.fetchall()),
+                  key=lambda r: _key(tuple(_norm(v, coarse) for v in r)))
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert _close(g, w, 10.0 ** -places), (g, w)
