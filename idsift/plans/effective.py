@@ -80,16 +80,16 @@ def successful_scorings(log: DataFrame, k: int = S.NUM_CLASSES) -> DataFrame:
     )
 
 
-def truth_by_path(manifest: DataFrame, root: str = SERVING_ROOT) -> DataFrame:
+def truth_by_path(manifest: DataFrame, root: str | None = SERVING_ROOT) -> DataFrame:
     """The one distinct true class (0..2) of each path a log row may use.
 
-    A log path L matches manifest rows whose image_path is L or root + L.  A
-    path listed with two different classes, or none in 0..2, has no truth.
-    The aggregation is partial per partition, so repeated manifest rows are
-    folded before the shuffle.
+    A log path L matches manifest rows whose image_path is L or root + L (only
+    L when ``root`` is None).  A path listed with two different classes, or
+    none in 0..2, has no truth.  The aggregation is partial per partition, so
+    repeated manifest rows are folded before the shuffle.
     """
     m = manifest.where(F.col("image_path").isNotNull() & F.col("actual_class_id").isin(0, 1, 2))
-    relative = F.when(
+    relative = F.lit(None).cast("string") if root is None else F.when(
         F.col("image_path").startswith(root), F.expr(f"substring(image_path, {len(root) + 1})")
     )
     keys = m.select(

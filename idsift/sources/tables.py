@@ -6,6 +6,7 @@ project only what a job uses, so the scan prunes columns and pushes filters.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Default locations inside the image store.
@@ -50,3 +51,12 @@ def model_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_tensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "model_tensors")
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a Parquet table (or at least one file of it) exists at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
