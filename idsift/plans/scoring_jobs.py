@@ -272,3 +272,12 @@ def sequential_prediction_records_from_tables(spark: SparkSession, tables_dir: s
         model_handle(spark, tables_dir, model_id), backend,
     )
     return records
+
+
+def write_predictions_csv_from_tables(spark: SparkSession, tables_dir: str, single_file: bool = True) -> DataFrame:
+    """Overwrite a folder with the prediction-detail rows as one headed CSV and
+    read the written rows back with their schema."""
+    details = R.prediction_details_from_tables(spark, tables_dir)
+    path = scratch_path(spark, "predictions-csv")
+    sinks.write_predictions_csv(details, path, single_file=single_file)
+    return sinks.read_predictions_csv(spark, path, details.schema)
