@@ -163,16 +163,33 @@ def _details_columns(pred: str = "pred") -> list:
 
 
 def score_manifest(spark: SparkSession, manifest: DataFrame, files: DataFrame, handle: SC.ModelHandle,
-                   backend: str, on_error: str = "null") -> DataFrame:
-    """Manifest rows (repeats kept) with the prediction struct, via SQL over view ``images``."""
+                   backend: str, on_error: str = "null", root: str = TB.SERVING_ROOT) -> DataFrame:
+    """Manifest rows (repeats kept) with the prediction struct.
+
+    The manifest is exposed as view ``images`` and the file listing as
+    ``image_files``; the registered SQL function scores each distinct file the
+    manifest names exactly once (repeated paths fold in a partial
+    aggregation), and predictions join back to every manifest row.  In strict
+    mode ('fail') a row without a file stops the job on the driver before any
+    scoring; an undecodable file fails the scoring task."""
     C.check_backend(backend)
+    keyed = manifest.withColumn("_file", M.manifest_file_key(manifest, root))
+    listing = files.select(F.col("path").alias("_file"), F.col("content").alias("image"))
+    if on_error == "fail" and keyed.join(listing.select("_file"), "_file", "left_anti").limit(1).count():
+        raise FileNotFoundError("manifest rows without an image file; use on_error='null' to keep them")
     SC.register_classify_image(spark, handle, on_error=on_error)
-    SC.spread(with_image_bytes(manifest, files)).createOrReplaceTempView("images")
+    keyed.createOrReplaceTempView("images")
+    listing.createOrReplaceTempView("image_files")
+    needed = spark.sql(
+        "SELECT f._file, f.image FROM (SELECT DISTINCT _file FROM images WHERE _file IS NOT NULL) AS k "
+        "JOIN image_files AS f ON f._file = k._file"
+    )
+    SC.spread(needed).createOrReplaceTempView("images_to_score")
     scored = spark.sql(
-        "SELECT image_path, actual_class, actual_class_id, classify_image(image, :backend) AS pred FROM images",
-        args={"backend": backend},
+        "SELECT _file, classify_image(image, :backend) AS pred FROM images_to_score", args={"backend": backend}
     )
-    return scored.withColumn("pred", SC.null_if_unscored("pred"))
+    out = keyed.join(scored, "_file", "left")
+    return out.select("image_path", "actual_class", "actual_class_id", SC.null_if_unscored("pred").alias("pred"))
 
 
 def batch_prediction_details(spark: SparkSession, manifest: DataFrame, files: DataFrame, handle: SC.ModelHandle,
@@ -242,14 +259,11 @@ def sequential_prediction_records(spark: SparkSession, manifest: DataFrame, file
     the written rows.  Returns (records, missing rows, counts)."""
     C.check_backend(backend)
     missing = M.missing_images(manifest, files)
-    present = with_image_bytes(manifest, files, how="inner")
-    SC.register_classify_image(spark, handle, on_error=on_error)
-    SC.spread(present).createOrReplaceTempView("present_images")
-    scored = spark.sql(
-        "SELECT image_path, actual_class, actual_class_id, classify_image(image, :backend) AS pred "
-        "FROM present_images",
-        args={"backend": backend},
-    ).where(F.col("pred.pred_class_id").isNotNull())
+    keyed = manifest.withColumn("_file", M.manifest_file_key(manifest))
+    present = keyed.join(files.select(F.col("path").alias("_file")), "_file", "left_semi").drop("_file")
+    scored = score_manifest(spark, present, files, handle, backend, on_error).where(
+        F.col("pred.pred_class_id").isNotNull()
+    )
     p = F.col("pred")
     records = scored.select(
         "image_path", "actual_class", "actual_class_id",
