@@ -1,8 +1,9 @@
 """Headed manifest CSV files: image_path, actual_class, actual_class_id.
 
 Reads always use the explicit schema, so there is no type-inference pass over
-the file.  Blanks inside fields are kept, an empty unquoted field is null and
-a quoted empty field is the empty string.
+the file.  Quotes are doubled inside quoted fields (RFC 4180), blanks inside
+fields are kept, an empty unquoted field is null and a quoted empty field is
+the empty string.
 """
 
 from __future__ import annotations
@@ -24,14 +25,17 @@ _OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
     "multiLine": "true",
+    "escape": '"',
 }
+# Reading: only an empty unquoted field is null, so no real value may match this marker.
+_READ_NULL = "\u0000"
 
 
 def read_manifest_csv(spark: SparkSession, path: str, schema: T.StructType = MANIFEST_SCHEMA,
                       mode: str = "FAILFAST") -> DataFrame:
     """Read with the given schema; ``FAILFAST`` (strict) fails on a non-integer
     id, ``PERMISSIVE`` turns it into null."""
-    return spark.read.schema(schema).options(**_OPTIONS).option("mode", mode).csv(path)
+    return spark.read.schema(schema).options(**_OPTIONS).option("nullValue", _READ_NULL).option("mode", mode).csv(path)
 
 
 def write_manifest_csv(df: DataFrame, path: str) -> None:

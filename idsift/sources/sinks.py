@@ -18,6 +18,7 @@ def write_predictions_csv(df: DataFrame, path: str, single_file: bool = False) -
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
         .csv(path)
     )
 
@@ -28,6 +29,7 @@ def read_predictions_csv(spark: SparkSession, path: str, schema: T.StructType) -
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
         .csv(path)
     )
 
