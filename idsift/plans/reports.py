@@ -772,3 +772,62 @@ def logits_confusion(df: DataFrame, logits: str = "logits", actual: str = "actua
     first largest; other rows are left out."""
     kept = df.where(S.valid_logits(logits, k)).withColumn("_p", S.argmax(logits))
     return class_matrix(kept, actual, "_p", k)
+
+
+# ---------------------------------------------------------------- operations reports
+
+def latency_by_backend(log: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per model and normalised backend: effective scorings, failures, mean
+    latency and approximate median and 95th-percentile latency (mergeable
+    quantile sketches, so no group's values are gathered in one place)."""
+    eff = effective_scorings(log).select(
+        "model_id", F.lower(F.trim("backend")).alias("backend"), "latency_ms",
+        (~S.valid_logits("logits")).alias("failed"),
+    )
+    q = F.percentile_approx("latency_ms", [0.5, 0.95], accuracy)
+    return eff.groupBy("model_id", "backend").agg(
+        F.count(F.lit(1)).alias("scorings"),
+        _count_if(F.col("failed")).alias("failures"),
+        F.avg("latency_ms").alias("mean_latency_ms"),
+        q.alias("q"),
+    ).select("model_id", "backend", "scorings", "failures", "mean_latency_ms",
+             F.get("q", 0).alias("p50_latency_ms"), F.get("q", 1).alias("p95_latency_ms"))
+
+
+def latency_by_backend_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return latency_by_backend(T.score_log(spark, tables_dir))
+
+
+WEEKLY_CLASS_DRIFT_SQL = with_sql(EFFECTIVE_SQL, SUCCESS_SQL) + """
+, w AS (
+    SELECT model_id,
+           date_trunc('week', date '1970-01-01' + (floor(epoch_us(scored_at) / 86400000000))::INTEGER) AS week,
+           p::INTEGER AS predicted_class, count(*) AS n
+    FROM ok GROUP BY ALL),
+s AS (SELECT *, n / sum(n) OVER (PARTITION BY model_id, week) AS share FROM w)
+SELECT model_id, week::DATE AS week, predicted_class, n, share,
+       lag(share) OVER (PARTITION BY model_id, predicted_class ORDER BY week) AS prev_share,
+       share - lag(share) OVER (PARTITION BY model_id, predicted_class ORDER BY week) AS change
+FROM s
+"""
+
+
+def weekly_class_drift(log: DataFrame) -> DataFrame:
+    """Weekly share of each predicted class per model and its change from the
+    class's previous week with predictions.  The windows run over the weekly
+    counts (models x weeks x classes), never over log rows."""
+    week = F.trunc(utc_day("scored_at"), "week")
+    weekly = successful_scorings(log).groupBy("model_id", week.alias("week"), "predicted_class").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("model_id", "week"))
+    prev = F.lag("share").over(Window.partitionBy("model_id", "predicted_class").orderBy("week"))
+    return (
+        weekly.withColumn("share", share)
+        .withColumn("prev_share", prev)
+        .withColumn("change", F.col("share") - F.col("prev_share"))
+    )
+
+
+def weekly_class_drift_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weekly_class_drift(T.score_log(spark, tables_dir))

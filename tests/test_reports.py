@@ -28,6 +28,7 @@ CASES = [
     ("run_throughput", R.run_throughput_from_tables, R.RUN_THROUGHPUT_SQL),
     ("late_arrivals", R.late_arrivals_from_tables, R.LATE_ARRIVALS_SQL),
     ("model_disagreement", R.model_disagreement_from_tables, R.MODEL_DISAGREEMENT_SQL),
+    ("weekly_class_drift", R.weekly_class_drift_from_tables, R.WEEKLY_CLASS_DRIFT_SQL),
 ]
 
 
@@ -37,3 +38,27 @@ def test_report_matches_sql(spark, data_root, folder, name, query, sql):
     tables = f"{data_root}/{folder}"
     places = 6 if name in ("cross_entropy_by_model",) else 9
     assert_same_rows(query(spark, tables), duck(tables), sql, places=places)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_latency_quantiles_within_rank_error(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    con = duck(tables)
+    exact = {
+        (m, b): (n, f, mean, sorted(v))
+        for m, b, n, f, mean, v in con.sql(
+            "WITH eff AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY score_id "
+            "ORDER BY attempt DESC) rn FROM score_log) WHERE rn = 1) "
+            "SELECT model_id, lower(trim(backend)), count(*), count(*) FILTER (WHERE NOT coalesce(len(logits) = 3 "
+            "AND isfinite(logits[1]) AND isfinite(logits[2]) AND isfinite(logits[3]), false)), avg(latency_ms), "
+            "list(latency_ms) FROM eff GROUP BY ALL").fetchall()
+    }
+    got = R.latency_by_backend_from_tables(spark, tables).collect()
+    assert {(r.model_id, r.backend) for r in got} == set(exact)
+    for r in got:
+        n, failures, mean, values = exact[(r.model_id, r.backend)]
+        assert (r.scorings, r.failures) == (n, failures) and abs(r.mean_latency_ms - mean) < 1e-9
+        for q, v in ((0.5, r.p50_latency_ms), (0.95, r.p95_latency_ms)):
+            lo, hi = values.index(v), len(values) - 1 - values[::-1].index(v)
+            target = q * n
+            assert lo - max(1, 0.01 * n) <= target <= hi + 1 + max(1, 0.01 * n)
