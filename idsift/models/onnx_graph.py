@@ -103,3 +103,40 @@ def linear_graph(weight: np.ndarray, bias: np.ndarray | None, input_dims: Sequen
     else:
         nodes.append(node("MatMul", [x, "W"], ["output"]))
     return model(nodes, inits, [value_info("input", ["batch", *input_dims])], [value_info("output", ["batch", k])])
+
+
+def conv_net_graph(convs, fc, pooled: tuple[int, int] | None, size: int) -> bytes:
+    """A convolutional network with batch norm already folded into ``convs``
+    ((weight, bias, max_pool) per block), dense layers ``fc`` ((weight, bias)
+    pairs, ReLU between them) and an optional average pool to ``pooled``.
+    Input 'input' is [batch, 3, size, size]; output 'output' is the logits."""
+    nodes, inits = [], []
+    x = "input"
+    side = size
+    for i, (w, b, pool) in enumerate(convs):
+        inits += [tensor(f"conv{i}_w", w), tensor(f"conv{i}_b", b)]
+        nodes.append(node("Conv", [x, f"conv{i}_w", f"conv{i}_b"], [f"c{i}"], kernel_shape=[3, 3], pads=[1, 1, 1, 1]))
+        nodes.append(node("Relu", [f"c{i}"], [f"r{i}"]))
+        x = f"r{i}"
+        if pool:
+            nodes.append(node("MaxPool", [x], [f"p{i}"], kernel_shape=[2, 2], strides=[2, 2]))
+            x = f"p{i}"
+            side //= 2
+    if pooled:
+        if side % pooled[0] or side % pooled[1]:
+            raise ValueError("average pooling needs a size divisible by the pooled size")
+        k = [side // pooled[0], side // pooled[1]]
+        nodes.append(node("AveragePool", [x], ["avg"], kernel_shape=k, strides=k))
+        x = "avg"
+    nodes.append(node("Flatten", [x], ["flat"], axis=1))
+    x = "flat"
+    for j, (w, b) in enumerate(fc):
+        inits += [tensor(f"fc{j}_w", w), tensor(f"fc{j}_b", b)]
+        out = "output" if j == len(fc) - 1 else f"fc{j}"
+        nodes.append(node("Gemm", [x, f"fc{j}_w", f"fc{j}_b"], [out], transB=1))
+        if j < len(fc) - 1:
+            nodes.append(node("Relu", [out], [f"fr{j}"]))
+            out = f"fr{j}"
+        x = out
+    classes = int(fc[-1][0].shape[0])
+    return model(nodes, inits, [value_info("input", ["batch", 3, size, size])], [value_info("output", ["batch", classes])])

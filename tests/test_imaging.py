@@ -213,3 +213,14 @@ def test_softmax_is_stable():
 
     p = softmax(np.array([1000.0, -1000.0, 1000.0]))
     assert math.isclose(p.sum(), 1.0) and p[0] == p[2] == 0.5
+
+
+@pytest.mark.parametrize("arch,size", [("cnn4", 32), ("cnn3", 16), ("cnn4", 128), ("cnn3", 128)])
+def test_network_graph_matches_numpy(arch, size):
+    import onnxruntime as ort
+
+    net = cnn.ConvNet(arch, cnn.seeded_weights(arch, seed=5, input_size=size))
+    x = RNG.normal(size=(2, 3 * size * size)).astype(np.float32)
+    session = ort.InferenceSession(net.onnx_bytes(size), providers=["CPUExecutionProvider"])
+    got = session.run(None, {"input": x.reshape(-1, 3, size, size)})[0]
+    assert np.allclose(got, net.logits(x, size), rtol=1e-3, atol=1e-3)
