@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from idsift.functions import imaging
 from idsift.models import classifier as C
+from idsift.session import ship_package
 
 PREDICTION_TYPE = T.StructType(
     [
@@ -51,6 +52,7 @@ class ModelHandle:
     """A broadcast model and the digest that keys its executor-side cache."""
 
     def __init__(self, spark: SparkSession, model: C.ImageClassifier):
+        ship_package(spark)
         data = model.to_bytes()
         self.model = model
         self.digest = C.digest(data)

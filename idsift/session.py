@@ -69,3 +69,38 @@ def local_path(uri: str) -> str:
         return uri[len("file:"):]
     return uri
 
+
+
+_SHIPPED: set[str] = set()
+_ZIP: list[str] = []
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make ``idsift`` importable in the Python workers of this application.
+
+    Python UDFs defined in the package are shipped by reference, so workers
+    must import the package.  The package is zipped once per process and added
+    with ``addPyFile`` once per application, which copies it to every executor
+    (also those that join later)."""
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    if not _ZIP:
+        import os
+        import zipfile
+
+        pkg = os.path.dirname(os.path.abspath(__file__))
+        target = os.path.join(tempfile.mkdtemp(prefix="idsift-pkg-"), "idsift.zip")
+        with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _, names in os.walk(pkg):
+                for name in names:
+                    if name.endswith(".py"):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+        _ZIP.append(target)
+    sc.addPyFile(_ZIP[0])
+    _SHIPPED.add(app)
