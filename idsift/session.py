@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "idsift",
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with adaptive execution, UTC time, Arrow transfer and no web UI."""
+    """A session with adaptive execution (including skew-join splitting), UTC
+    time, Arrow transfer, a RocksDB streaming state store and no web UI."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -22,6 +23,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Keyed streaming state (one entry per scoring) lives on disk, not the JVM heap.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

@@ -31,11 +31,14 @@ _OPTIONS = {
 _READ_NULL = "\u0000"
 
 
-def read_manifest_csv(spark: SparkSession, path: str, schema: T.StructType = MANIFEST_SCHEMA,
+def read_manifest_csv(spark: SparkSession, path: str, schema: T.StructType | None = MANIFEST_SCHEMA,
                       mode: str = "FAILFAST") -> DataFrame:
     """Read with the given schema; ``FAILFAST`` (strict) fails on a non-integer
-    id, ``PERMISSIVE`` turns it into null."""
-    return spark.read.schema(schema).options(**_OPTIONS).option("nullValue", _READ_NULL).option("mode", mode).csv(path)
+    id, ``PERMISSIVE`` turns it into null.  ``schema=None`` infers the types,
+    at the cost of an extra pass over the file."""
+    reader = spark.read.options(**_OPTIONS).option("nullValue", _READ_NULL).option("mode", mode)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+    return reader.csv(path)
 
 
 def write_manifest_csv(df: DataFrame, path: str) -> None:
