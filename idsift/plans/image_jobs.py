@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from idsift.operators import images as I
 from idsift.operators.scoring import spread
+from idsift.session import scratch_path
 from idsift.sources import tables as TB
 
 
@@ -19,9 +20,14 @@ def decode_rgb_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _decoded(spark, tables_dir)
 
 
-def validate_images_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+def validate_images_from_tables(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Check every listed file; files that are not ok go to a quarantine table.
+    The report is materialised once, so decoding runs a single time."""
     files = TB.id_images(spark, tables_dir).select("path", "length", "content")
-    return I.validate_images(spread(files))
+    out = quarantine_path or scratch_path(spark, "image-quarantine")
+    report = I.validate_images(spread(files)).checkpoint(eager=True)
+    I.quarantine_images(report, out)
+    return report
 
 
 def resize_images_from_tables(spark: SparkSession, tables_dir: str, height: int = 128, width: int = 128) -> DataFrame:

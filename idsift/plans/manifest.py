@@ -264,8 +264,14 @@ def manifest_problems(manifest: DataFrame, files: DataFrame, root: str = SERVING
     return g.select(*MANIFEST_COLUMNS, F.explode(problems).alias("problem"), "n_rows")
 
 
-def validate_manifest_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return manifest_problems(T.image_manifest(spark, tables_dir), T.id_images(spark, tables_dir))
+def validate_manifest_from_tables(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """List manifest problems and write them to a quarantine table."""
+    from idsift.session import scratch_path
+
+    problems = manifest_problems(T.image_manifest(spark, tables_dir), T.id_images(spark, tables_dir))
+    out = quarantine_path or scratch_path(spark, "manifest-quarantine")
+    write_quarantine(problems, out)
+    return spark.read.parquet(out)
 
 
 def clean_manifest(manifest: DataFrame, problems: DataFrame) -> DataFrame:

@@ -194,10 +194,12 @@ def score_manifest(spark: SparkSession, manifest: DataFrame, files: DataFrame, h
 
 def batch_prediction_details(spark: SparkSession, manifest: DataFrame, files: DataFrame, handle: SC.ModelHandle,
                              backend: str = "pytorch", on_error: str = "fail", output_path: str | None = None,
-                             preview_rows: int = 30, seed: int = 7) -> tuple[DataFrame, DataFrame, DataFrame]:
+                             preview_rows: int = 30, seed: int = 7,
+                             show: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The whole scoring job: score every manifest row once, write the nine
     prediction-detail columns as a headed CSV, and return (details, preview,
-    pairwise confusion counts), all read from the one scored result."""
+    pairwise confusion counts), all read from the one scored result.  With
+    ``show`` the preview rows (untruncated) and the counts are printed."""
     C.check_backend(backend)
     scored = cut_lineage(score_manifest(spark, manifest, files, handle, backend, on_error))
     details = scored.select(*_details_columns())
@@ -205,6 +207,9 @@ def batch_prediction_details(spark: SparkSession, manifest: DataFrame, files: Da
     preview = R.random_preview(scored.withColumn("_k", F.xxhash64("image_path", "actual_class", "actual_class_id")),
                                preview_rows, seed, key="_k").select(*_details_columns())
     pairwise = pairwise_counts(scored.where(F.col("actual_class_id").isin(0, 1)))
+    if show:
+        preview.show(preview_rows, truncate=False)
+        pairwise.show(truncate=False)
     return details, preview, pairwise
 
 
@@ -272,6 +277,7 @@ def sequential_prediction_records(spark: SparkSession, manifest: DataFrame, file
         *[S.round_half_even(p[f"class_{i}_prob"], 4).alias(f"class_{i}_prob") for i in range(3)],
     )
     path = output_path or scratch_path(spark, "prediction-records")
+    missing.write.mode("overwrite").parquet(f"{path}-missing")
     sinks.write_predictions_csv(records, path, single_file=True)
     written = sinks.read_predictions_csv(spark, path, records.schema)
     counts = written.agg(*R.one_vs_rest_cells("actual_class_id", "predicted_class", 1))
