@@ -194,8 +194,8 @@ def score_manifest(spark: SparkSession, manifest: DataFrame, files: DataFrame, h
 
 def batch_prediction_details(spark: SparkSession, manifest: DataFrame, files: DataFrame, handle: SC.ModelHandle,
                              backend: str = "pytorch", on_error: str = "fail", output_path: str | None = None,
-                             preview_rows: int = 30, seed: int = 7,
-                             show: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+                             preview_rows: int = 30, seed: int = 7, show: bool = False,
+                             single_file: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The whole scoring job: score every manifest row once, write the nine
     prediction-detail columns as a headed CSV, and return (details, preview,
     pairwise confusion counts), all read from the one scored result.  With
@@ -203,7 +203,7 @@ def batch_prediction_details(spark: SparkSession, manifest: DataFrame, files: Da
     C.check_backend(backend)
     scored = cut_lineage(score_manifest(spark, manifest, files, handle, backend, on_error))
     details = scored.select(*_details_columns())
-    sinks.write_predictions_csv(details, output_path or scratch_path(spark, "prediction-details"), single_file=True)
+    sinks.write_predictions_csv(details, output_path or scratch_path(spark, "prediction-details"), single_file)
     preview = R.random_preview(scored.withColumn("_k", F.xxhash64("image_path", "actual_class", "actual_class_id")),
                                preview_rows, seed, key="_k").select(*_details_columns())
     pairwise = pairwise_counts(scored.where(F.col("actual_class_id").isin(0, 1)))
@@ -258,7 +258,8 @@ def batch_pairwise_confusion_from_tables(spark: SparkSession, tables_dir: str, b
 
 def sequential_prediction_records(spark: SparkSession, manifest: DataFrame, files: DataFrame,
                                   handle: SC.ModelHandle, backend: str = "pytorch", on_error: str = "null",
-                                  output_path: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+                                  output_path: str | None = None,
+                                  single_file: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Score rows whose file exists, write eight-column records to 4 places as
     a headed CSV, and compute one-versus-rest counts (positive class 1) from
     the written rows.  Returns (records, missing rows, counts)."""
@@ -278,7 +279,7 @@ def sequential_prediction_records(spark: SparkSession, manifest: DataFrame, file
     )
     path = output_path or scratch_path(spark, "prediction-records")
     missing.write.mode("overwrite").parquet(f"{path}-missing")
-    sinks.write_predictions_csv(records, path, single_file=True)
+    sinks.write_predictions_csv(records, path, single_file)
     written = sinks.read_predictions_csv(spark, path, records.schema)
     counts = written.agg(*R.one_vs_rest_cells("actual_class_id", "predicted_class", 1))
     return written, missing, counts
@@ -294,9 +295,9 @@ def sequential_prediction_records_from_tables(spark: SparkSession, tables_dir: s
     return records
 
 
-def write_predictions_csv_from_tables(spark: SparkSession, tables_dir: str, single_file: bool = True) -> DataFrame:
-    """Overwrite a folder with the prediction-detail rows as one headed CSV and
-    read the written rows back with their schema."""
+def write_predictions_csv_from_tables(spark: SparkSession, tables_dir: str, single_file: bool = False) -> DataFrame:
+    """Overwrite a folder with the prediction-detail rows as a headed CSV
+    (optionally one file) and read the written rows back with their schema."""
     details = R.prediction_details_from_tables(spark, tables_dir)
     path = scratch_path(spark, "predictions-csv")
     sinks.write_predictions_csv(details, path, single_file=single_file)

@@ -41,6 +41,7 @@ def read_manifest_csv(spark: SparkSession, path: str, schema: T.StructType | Non
     return reader.csv(path)
 
 
-def write_manifest_csv(df: DataFrame, path: str) -> None:
-    """One headed CSV file; fields with commas, quotes or edge blanks are quoted."""
-    df.repartition(1).write.mode("overwrite").options(**_OPTIONS).option("quoteAll", "false").csv(path)
+def write_manifest_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+    """A headed CSV (one file when ``single_file``, for small manifests); fields
+    with commas or quotes are quoted and quotes doubled."""
+    (df.repartition(1) if single_file else df).write.mode("overwrite").options(**_OPTIONS).option("quoteAll", "false").csv(path)

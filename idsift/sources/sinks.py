@@ -9,9 +9,11 @@ from pyspark.sql import types as T
 def write_predictions_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Overwrite ``path`` with a headed CSV of the rows and no index column.
 
+    By default every task writes its own part file under ``path``.
     ``single_file`` shuffles the finished rows into one partition for the
-    write only; the scoring above keeps its parallelism (unlike a coalesce,
-    which would pull the whole plan into one task)."""
+    write only, so the scoring above keeps its parallelism (unlike a
+    coalesce, which would pull the whole plan into one task); it is meant for
+    small outputs, since that one task writes every row."""
     out = df.repartition(1) if single_file else df
     (
         out.write.mode("overwrite")
