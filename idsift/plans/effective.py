@@ -111,3 +111,34 @@ def with_truth(scorings: DataFrame, manifest: DataFrame, how: str = "inner",
     broadcast join when the truth table is small at run time and splits
     skewed paths otherwise."""
     return scorings.join(truth_by_path(manifest, root), "image_path", how)
+
+
+LOG_TABLE_COLUMNS = ("score_id BIGINT, run_id STRING, model_id STRING, backend STRING, image_path STRING, "
+                     "attempt INT, logits ARRAY<FLOAT>, error STRING, latency_ms INT, scored_at TIMESTAMP, "
+                     "ingested_at TIMESTAMP")
+
+
+def write_bucketed_log(log: DataFrame, name: str, path: str, buckets: int) -> DataFrame:
+    """Store the log once as a table bucketed and sorted by score_id.
+
+    Reports read from it deduplicate per score_id without a shuffle: the
+    bucketed scan already provides the partitioning the window needs, so a
+    day of reports over a large log pays for one shuffle (this write) instead
+    of one per report.  Choose ``buckets`` so a bucket holds a few hundred MB."""
+    (
+        log.write.mode("overwrite")
+        .option("path", path)
+        .bucketBy(buckets, "score_id")
+        .sortBy("score_id", "attempt")
+        .saveAsTable(name)
+    )
+    return log.sparkSession.table(name)
+
+
+def register_bucketed_log(spark, name: str, path: str, buckets: int) -> DataFrame:
+    """Register a stored bucketed log in a new session's catalog."""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({LOG_TABLE_COLUMNS}) USING parquet "
+        f"CLUSTERED BY (score_id) SORTED BY (score_id, attempt) INTO {int(buckets)} BUCKETS LOCATION '{path}'"
+    )
+    return spark.table(name)

@@ -62,3 +62,18 @@ def test_latency_quantiles_within_rank_error(spark, data_root, folder):
             lo, hi = values.index(v), len(values) - 1 - values[::-1].index(v)
             target = q * n
             assert lo - max(1, 0.01 * n) <= target <= hi + 1 + max(1, 0.01 * n)
+
+
+def test_bucketed_log_needs_no_shuffle_to_deduplicate(spark, sf01, scratch):
+    from idsift.plans.effective import effective_scorings, register_bucketed_log, write_bucketed_log
+
+    log = spark.read.parquet(f"{sf01}/score_log.parquet")
+    table = write_bucketed_log(log, "score_log_bucketed_test", f"{scratch}/log", 8)
+    plan = effective_scorings(table)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    manifest = spark.read.parquet(f"{sf01}/image_manifest.parquet")
+    want = sorted(map(tuple, R.confusion_matrix_full(log, manifest).collect()))
+    assert sorted(map(tuple, R.confusion_matrix_full(table, manifest).collect())) == want
+    spark.sql("DROP TABLE IF EXISTS score_log_bucketed_again")
+    again = register_bucketed_log(spark, "score_log_bucketed_again", f"{scratch}/log", 8)
+    assert again.count() == log.count()
