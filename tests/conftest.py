@@ -22,7 +22,8 @@ def sf01(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app_name="idsift-tests")
+    session = build_session("local[4]", shuffle_partitions=8, app_name="idsift-tests",
+                            extra={"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="idsift-warehouse-")})
     ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="idsift-ckpt-"))
     yield session
 
