@@ -28,13 +28,23 @@ LISTING_SCHEMA = T.StructType(
     ]
 )
 
+# Columns of Spark's binary-file source.
+BINARY_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 OUTPUT_COLUMNS = ["image_path", "status", "pred_class_id", "pred_class_confidence", "class_0_prob", "class_1_prob",
                   "class_2_prob", "actual_class_id"]
 
 
 def landing_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New files under a folder, oldest first, with the file-listing columns."""
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder).select("path", F.col("modificationTime").alias("modified_at"), "length", "content")

@@ -224,3 +224,31 @@ def test_network_graph_matches_numpy(arch, size):
     session = ort.InferenceSession(net.onnx_bytes(size), providers=["CPUExecutionProvider"])
     got = session.run(None, {"input": x.reshape(-1, 3, size, size)})[0]
     assert np.allclose(got, net.logits(x, size), rtol=1e-3, atol=1e-3)
+
+
+def test_training_gradient_matches_finite_differences():
+    import pandas as pd
+
+    from idsift.plans.training import _stats_fn
+
+    class Held:
+        def __init__(self, value):
+            self.value = value
+
+    k, d = 3, 5
+    x = RNG.normal(size=(7, d))
+    y = RNG.integers(0, k, 7)
+    params = RNG.normal(size=k * d + k) * 0.3
+    pdf = pd.DataFrame({"label": y, "x": list(x)})
+
+    def stats(p):
+        return next(_stats_fn(Held(p), k, d)(iter([pdf])))["v"][0]
+
+    base = stats(params)
+    grad, loss = base[: k * d + k], base[-2]
+    for i in range(0, k * d + k, 4):
+        step = np.zeros_like(params)
+        step[i] = 1e-6
+        numeric = (stats(params + step)[-2] - stats(params - step)[-2]) / 2e-6
+        assert abs(numeric - grad[i]) < 1e-5 * max(1.0, abs(numeric))
+    assert base[-3] == 7 and loss > 0
