@@ -6,7 +6,7 @@ they stay in the JVM and inside whole-stage code generation.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -115,6 +115,3 @@ def file_uri(path: Column | str) -> Column:
     """'file:' + path, as a binary-file listing names local files."""
     return F.concat(F.lit("file:"), _col(path))
 
-
-def in_ids(c: Column | str, ids: Sequence[int]) -> Column:
-    return _col(c).isin(list(ids))

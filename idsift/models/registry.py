@@ -41,6 +41,3 @@ def load_registered_model(registry: DataFrame, tensors: DataFrame, model_id: str
         bias=arrays.get("bias"),
     )
 
-
-def registered_model_ids(registry: DataFrame) -> list[str]:
-    return [r["model_id"] for r in registry.select("model_id").distinct().collect()]

@@ -65,16 +65,6 @@ def scratch_path(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(uri: str) -> str:
-    """Strip a 'file:' scheme for APIs that need a plain local path."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
-
-
-
 _SHIPPED: set[str] = set()
 _ZIP: list[str] = []
 

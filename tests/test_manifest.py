@@ -43,3 +43,15 @@ def test_global_index_is_dense_and_ordered(spark):
     got = sorted((r.i, r.k) for r in rows)
     assert [i for i, _ in got] == list(range(1000))
     assert [k for _, k in got] == sorted(k for _, k in got)
+
+
+def test_clean_manifest_keeps_only_rows_without_problems(spark, data_root):
+    tables = f"{data_root}/odd"
+    manifest = spark.read.parquet(f"{tables}/image_manifest.parquet")
+    files = spark.read.parquet(f"{tables}/id_images.parquet")
+    problems = M.manifest_problems(manifest, files)
+    clean = M.clean_manifest(manifest, problems).collect()
+    bad = {tuple(r) for r in problems.select(*M.MANIFEST_COLUMNS).collect()}
+    assert clean and all(tuple(r) not in bad for r in clean)
+    assert len(clean) + problems.select(*M.MANIFEST_COLUMNS, "n_rows").distinct().groupBy().sum("n_rows").first()[0] \
+        == manifest.count()

@@ -77,3 +77,14 @@ def test_bucketed_log_needs_no_shuffle_to_deduplicate(spark, sf01, scratch):
     spark.sql("DROP TABLE IF EXISTS score_log_bucketed_again")
     again = register_bucketed_log(spark, "score_log_bucketed_again", f"{scratch}/log", 8)
     assert again.count() == log.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_batch_ingest_and_current_predictions_match_sql(spark, data_root, folder):
+    from idsift.plans import current as CU
+
+    tables = f"{data_root}/{folder}"
+    log = spark.read.parquet(f"{tables}/score_log.parquet")
+    assert_same_rows(CU.ingest_score_log_from_tables(spark, tables), duck(tables), CU.INGEST_SCORE_LOG_SQL)
+    assert_same_rows(CU.current_predictions(log).select(*CU.CURRENT_COLUMNS), duck(tables),
+                     CU.UPSERT_CURRENT_PREDICTIONS_SQL)
