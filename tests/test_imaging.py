@@ -242,7 +242,7 @@ def test_training_gradient_matches_finite_differences():
     pdf = pd.DataFrame({"label": y, "x": list(x)})
 
     def stats(p):
-        return next(_stats_fn(Held(p), k, d)(iter([pdf])))["v"][0]
+        return np.frombuffer(next(_stats_fn(Held(p), k, d)(iter([pdf])))["v"][0], np.float64)
 
     base = stats(params)
     grad, loss = base[: k * d + k], base[-2]
@@ -252,3 +252,28 @@ def test_training_gradient_matches_finite_differences():
         numeric = (stats(params + step)[-2] - stats(params - step)[-2]) / 2e-6
         assert abs(numeric - grad[i]) < 1e-5 * max(1.0, abs(numeric))
     assert base[-3] == 7 and loss > 0
+
+
+def test_head_gradient_matches_finite_differences():
+    import pandas as pd
+
+    from idsift.plans.network_training import _head_stats, _layout
+
+    class Held:
+        def __init__(self, value):
+            self.value = value
+
+    d, hidden, k = 6, 4, 3
+    layout = _layout(hidden, d, k)
+    flat = RNG.normal(size=sum(int(np.prod(s)) for _, s in layout)) * 0.5
+    pdf = pd.DataFrame({"label": RNG.integers(0, k, 5), "x": list(RNG.normal(size=(5, d)))})
+
+    def run(p):
+        return np.frombuffer(next(_head_stats(Held(p), layout)(iter([pdf])))["v"][0], np.float64)
+
+    base = run(flat)
+    for i in range(0, len(flat), 3):
+        step = np.zeros_like(flat)
+        step[i] = 1e-6
+        numeric = (run(flat + step)[-2] - run(flat - step)[-2]) / 2e-6
+        assert abs(numeric - base[i]) < 1e-5 * max(1.0, abs(numeric))

@@ -215,6 +215,12 @@ def test_training_laws_and_partition_independence(spark, data_root):
     template = load_registered_model(TB.model_registry(spark, tables), TB.model_tensors(spark, tables), "pool8-v1")
     f1 = TR.training_features(rows, template)
     f4 = f1.repartition(4).checkpoint(eager=True)
+    w = np.random.default_rng(4).normal(0, 0.05, 3 * 192 + 3)
+    one = TR.epoch_pass(f1.coalesce(1), w, 3, 192)
+    four = TR.epoch_pass(f4, w, 3, 192)
+    assert f4.rdd.getNumPartitions() == 4
+    assert one[0] == four[0] and one[2] == four[2] and abs(one[1] - four[1]) < 1e-9
+    assert np.allclose(one[3], four[3], atol=1e-9)
     m1, h1 = TR.fit_linear(f1, template, names, epochs=6)
     m4, h4 = TR.fit_linear(f4, template, names, epochs=6)
     assert names == ["fraud_5", "fraud_6", "nonfraud_images"]
@@ -237,3 +243,10 @@ def test_global_class_numbering_ignores_partitioning(spark, sf01):
     ids = {r.class_name: r.class_id for r in folders.select("class_name", "class_id").distinct().collect()}
     assert [k for k, _ in sorted(ids.items(), key=lambda kv: kv[1])] == sorted(ids)
     assert os.path.basename(sf01) == "sf0.01"
+
+
+def test_tree_sum_of_vectors_matches_direct_sum(spark):
+    vectors = [np.random.default_rng(i).normal(size=50) for i in range(40)]
+    df = spark.createDataFrame([(bytearray(v.tobytes()),) for v in vectors], "v binary").repartition(40)
+    total = TR.sum_vectors(df, "v", 50, fan_in=4)
+    assert np.allclose(total, np.sum(vectors, axis=0))
