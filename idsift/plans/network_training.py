@@ -152,3 +152,12 @@ def train_network_head_from_tables(spark: SparkSession, tables_dir: str, arch: s
     spark.createDataFrame([(arch, bytearray(blob))], "arch string, model binary").write.mode("overwrite").parquet(
         model_path or scratch_path(spark, "network-head"))
     return spark.createDataFrame(history, "epoch int, rows bigint, loss double, accuracy double")
+
+
+def load_network(spark: SparkSession, path: str) -> tuple[str, dict[str, np.ndarray], list[str]]:
+    """(architecture, weights, class names) of a network saved by the training job."""
+    row = spark.read.parquet(path).first()
+    stored = cnn.from_bytes(bytes(row["model"]))
+    arch = bytes(stored.pop("arch")).decode()
+    names = bytes(stored.pop("class_names")).decode().split("\n")
+    return arch, stored, names

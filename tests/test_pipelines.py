@@ -250,3 +250,22 @@ def test_tree_sum_of_vectors_matches_direct_sum(spark):
     df = spark.createDataFrame([(bytearray(v.tobytes()),) for v in vectors], "v binary").repartition(40)
     total = TR.sum_vectors(df, "v", 50, fan_in=4)
     assert np.allclose(total, np.sum(vectors, axis=0))
+
+
+def test_network_head_training_lowers_loss_and_reloads(spark, data_root):
+    from idsift.operators.networks import NetworkHandle, network_logits
+    from idsift.plans import network_training as NT
+
+    tables = f"{data_root}/sf0.01"
+    path = scratch_path(spark, "head-test")
+    history = NT.train_network_head_from_tables(spark, tables, epochs=4, model_path=path).orderBy("epoch").collect()
+    assert [r.epoch for r in history] == [1, 2, 3, 4]
+    assert history[-1].loss < history[0].loss and all(r.rows == history[0].rows > 0 for r in history)
+    arch, weights, names = NT.load_network(spark, path)
+    assert arch == "cnn4" and names == ["fraud_5", "fraud_6", "nonfraud_images"]
+    rows, _ = TR._labelled_training_rows(spark, tables)
+    from idsift.operators import images as I
+
+    tensors = I.preprocess_images(I.decode_rgb(rows.withColumnRenamed("image_id", "path")))
+    out = network_logits(tensors, NetworkHandle(spark, arch, weights)).collect()
+    assert out and all(len(r.logits) == 3 and np.isfinite(r.logits).all() for r in out)
