@@ -44,7 +44,9 @@ SCORE_TYPE = T.StructType(
     ]
 )
 
-ON_ERROR = ("fail", "null")
+# What happens to a row whose image is missing or undecodable: stop the job,
+# keep it with a null prediction, or leave it out.
+ON_ERROR = ("fail", "null", "skip")
 DEFAULT_CHUNK = 64
 
 
@@ -131,6 +133,7 @@ def prediction_udf(handle: ModelHandle, on_error: str = "null", chunk: int = DEF
     """Pandas UDF (image bytes or path, backend) -> prediction struct."""
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}")
+    row_mode = "fail" if on_error == "fail" else "null"
     names = list(handle.model.class_names)
 
     @F.pandas_udf(PREDICTION_TYPE)
@@ -140,12 +143,12 @@ def prediction_udf(handle: ModelHandle, on_error: str = "null", chunk: int = DEF
             if len(backends) and (backends != backend).any():
                 parts = []
                 for b, idx in backends.groupby(backends).groups.items():
-                    res = score_images(list(images.loc[idx]), b, handle.load(C.check_backend(b)), on_error, chunk)
+                    res = score_images(list(images.loc[idx]), b, handle.load(C.check_backend(b)), row_mode, chunk)
                     parts.append(_prediction_rows(res, names).set_index(idx))
                 yield pd.concat(parts).loc[images.index].reset_index(drop=True)
                 continue
             loaded = handle.load(backend)
-            yield _prediction_rows(score_images(list(images), backend, loaded, on_error, chunk), names)
+            yield _prediction_rows(score_images(list(images), backend, loaded, row_mode, chunk), names)
 
     return classify
 

@@ -171,7 +171,10 @@ def score_manifest(spark: SparkSession, manifest: DataFrame, files: DataFrame, h
     manifest names exactly once (repeated paths fold in a partial
     aggregation), and predictions join back to every manifest row.  In strict
     mode ('fail') a row without a file stops the job on the driver before any
-    scoring; an undecodable file fails the scoring task."""
+    scoring and an undecodable file fails the scoring task; 'null' keeps such
+    rows with a null prediction and 'skip' leaves them out."""
+    if on_error not in SC.ON_ERROR:
+        raise ValueError(f"on_error must be one of {SC.ON_ERROR}")
     C.check_backend(backend)
     keyed = manifest.withColumn("_file", M.manifest_file_key(manifest, root))
     listing = files.select(F.col("path").alias("_file"), F.col("content").alias("image"))
@@ -189,7 +192,8 @@ def score_manifest(spark: SparkSession, manifest: DataFrame, files: DataFrame, h
         "SELECT _file, classify_image(image, :backend) AS pred FROM images_to_score", args={"backend": backend}
     )
     out = keyed.join(scored, "_file", "left")
-    return out.select("image_path", "actual_class", "actual_class_id", SC.null_if_unscored("pred").alias("pred"))
+    out = out.select("image_path", "actual_class", "actual_class_id", SC.null_if_unscored("pred").alias("pred"))
+    return out.where(F.col("pred").isNotNull()) if on_error == "skip" else out
 
 
 def batch_prediction_details(spark: SparkSession, manifest: DataFrame, files: DataFrame, handle: SC.ModelHandle,
