@@ -1,4 +1,4 @@
-"""Pixel helpers against independent reference computations (no Spark)."""
+"""Pixel helpers against independent, plainly written computations (no Spark)."""
 
 from __future__ import annotations
 
@@ -99,7 +99,7 @@ def _naive_resize_axis(src: np.ndarray, out_size: int) -> np.ndarray:
 
 @pytest.mark.parametrize("shape,target", [((150, 240), (128, 128)), ((24, 36), (128, 128)), ((7, 3), (5, 9)),
                                           ((128, 128), (8, 8)), ((1, 1), (4, 4))])
-def test_resize_matches_per_pixel_reference(shape, target):
+def test_resize_matches_per_pixel_loop(shape, target):
     img = RNG.integers(0, 256, shape + (3,), dtype=np.uint8)
     ref = img
     if shape[1] != target[1]:
