@@ -269,3 +269,39 @@ def test_network_head_training_lowers_loss_and_reloads(spark, data_root):
     tensors = I.preprocess_images(I.decode_rgb(rows.withColumnRenamed("image_id", "path")))
     out = network_logits(tensors, NetworkHandle(spark, arch, weights)).collect()
     assert out and all(len(r.logits) == 3 and np.isfinite(r.logits).all() for r in out)
+
+
+def _hourly_batch(spark, log, manifest, watermark_ms):
+    """Closed hours computed directly from effective scorings."""
+    j = R.judged_scorings(log, manifest)
+    hour = F.window("scored_at", "1 hour").start
+    g = j.groupBy(hour.alias("hour"), "model_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("a") == F.col("predicted_class"), 1)).alias("c"))
+    return g.where(F.unix_millis("hour") + 3_600_000 <= watermark_ms)
+
+
+def test_hourly_stream_in_one_batch_equals_batch(spark, tables):
+    log = spark.read.parquet(f"{tables}/score_log.parquet")
+    manifest = spark.read.parquet(f"{tables}/image_manifest.parquet")
+    base = scratch_path(spark, "hourly-test")
+    LS.hourly_accuracy_stream(LS.read_log_stream(spark, tables, "score_log.parquet"), manifest,
+                              f"{base}/out", f"{base}/ckpt").awaitTermination()
+    got = {(r.hour, r.model_id): (r.n, r.n_correct) for r in LS.read_hourly(spark, f"{base}/out").collect()}
+    watermark = log.agg(F.max(F.unix_millis("scored_at"))).first()[0] - 2 * 86_400_000
+    want = {(r.hour, r.model_id): (r.n, r.c) for r in _hourly_batch(spark, log, manifest, watermark).collect()}
+    assert got == want and len(got) > 0
+
+
+def test_hourly_stream_emits_each_hour_once(spark, data_root):
+    tables = f"{data_root}/odd"
+    log = spark.read.parquet(f"{tables}/score_log.parquet")
+    manifest = spark.read.parquet(f"{tables}/image_manifest.parquet")
+    base = scratch_path(spark, "hourly-windows")
+    for _ in _land_windows(spark, log, f"{base}/landing"):
+        LS.hourly_accuracy_stream(LS.read_log_stream(spark, f"{base}/landing", max_files_per_trigger=2), manifest,
+                                  f"{base}/out", f"{base}/ckpt").awaitTermination()
+    rows = LS.read_hourly(spark, f"{base}/out").collect()
+    keys = [(r.hour, r.model_id) for r in rows]
+    assert rows and len(keys) == len(set(keys))
+    full = {(r.hour, r.model_id): r.n for r in _hourly_batch(spark, log, manifest, 10**15).collect()}
+    assert all(r.n <= full[(r.hour, r.model_id)] and 0 <= r.accuracy <= 100 for r in rows)
