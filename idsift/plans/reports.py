@@ -831,3 +831,56 @@ def weekly_class_drift(log: DataFrame) -> DataFrame:
 
 def weekly_class_drift_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weekly_class_drift(T.score_log(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- run coverage
+
+SCORE_RECONCILIATION_SQL = with_sql(EFFECTIVE_SQL) + """
+, keys AS (
+    SELECT DISTINCT image_path AS k FROM image_manifest WHERE image_path IS NOT NULL
+    UNION
+    SELECT DISTINCT substr(image_path, length('/data/idcheck/all_images/') + 1) FROM image_manifest
+    WHERE starts_with(image_path, '/data/idcheck/all_images/')),
+manifest_images AS (
+    SELECT count(DISTINCT CASE WHEN starts_with(image_path, '/data/idcheck/all_images/')
+                               THEN substr(image_path, length('/data/idcheck/all_images/') + 1)
+                               ELSE image_path END) AS n
+    FROM image_manifest WHERE image_path IS NOT NULL),
+per_image AS (
+    SELECT run_id, model_id, image_path, count(*) AS scorings, bool_or(k IS NOT NULL) AS listed
+    FROM eff LEFT JOIN keys ON eff.image_path = keys.k
+    GROUP BY ALL)
+SELECT run_id, model_id, count(*) AS scored_images,
+       count(*) FILTER (WHERE scorings > 1) AS repeated_images,
+       count(*) FILTER (WHERE NOT listed) AS unlisted_images,
+       (SELECT n FROM manifest_images) - count(*) FILTER (WHERE listed) AS unscored_manifest_images
+FROM per_image GROUP BY run_id, model_id
+"""
+
+
+def score_reconciliation(log: DataFrame, manifest: DataFrame, root: str = T.SERVING_ROOT) -> DataFrame:
+    """Per run and model: images scored, images scored more than once, scored
+    images the manifest does not list, and manifest images the run never
+    scored.  The last is the manifest's distinct image count minus the run's
+    listed images, so no manifest x run pairs are ever formed; the manifest
+    key set joins by path (broadcast only when Spark measures it small)."""
+    rel = F.when(F.col("image_path").startswith(root), F.expr(f"substring(image_path, {len(root) + 1})"))
+    m = manifest.where(F.col("image_path").isNotNull())
+    keys = m.select(F.explode(F.array_distinct(F.filter(F.array("image_path", rel), lambda x: x.isNotNull())))
+                    .alias("image_path")).distinct().withColumn("listed", F.lit(True))
+    n_manifest = m.select(F.coalesce(rel, F.col("image_path")).alias("k")).distinct().count()
+    per_image = (
+        effective_scorings(log).groupBy("run_id", "model_id", "image_path").agg(F.count(F.lit(1)).alias("scorings"))
+        .join(keys, "image_path", "left")
+    )
+    listed = F.coalesce(F.col("listed"), F.lit(False))
+    return per_image.groupBy("run_id", "model_id").agg(
+        F.count(F.lit(1)).alias("scored_images"),
+        _count_if(F.col("scorings") > 1).alias("repeated_images"),
+        _count_if(~listed).alias("unlisted_images"),
+        (F.lit(n_manifest) - _count_if(listed)).alias("unscored_manifest_images"),
+    )
+
+
+def score_reconciliation_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return score_reconciliation(T.score_log(spark, tables_dir), T.image_manifest(spark, tables_dir))

@@ -29,6 +29,7 @@ CASES = [
     ("late_arrivals", R.late_arrivals_from_tables, R.LATE_ARRIVALS_SQL),
     ("model_disagreement", R.model_disagreement_from_tables, R.MODEL_DISAGREEMENT_SQL),
     ("weekly_class_drift", R.weekly_class_drift_from_tables, R.WEEKLY_CLASS_DRIFT_SQL),
+    ("score_reconciliation", R.score_reconciliation_from_tables, R.SCORE_RECONCILIATION_SQL),
 ]
 
 
