@@ -170,7 +170,8 @@ def score_udf(handle: ModelHandle, backend: str, chunk: int = DEFAULT_CHUNK):
                     rows.append((status, [float(v) for v in z], [float(v) for v in p], int(np.argmax(p))))
             yield pd.DataFrame(rows, columns=SCORE_TYPE.fieldNames())
 
-    return score
+    # Results are filtered on status and then projected: one scoring pass only.
+    return score.asNondeterministic()
 
 
 def register_classify_image(spark: SparkSession, handle: ModelHandle, name: str = "classify_image",
@@ -225,6 +226,6 @@ def score_decoded(images: DataFrame, handle: ModelHandle, backend: str, chunk: i
                     rows.append(("ok", [float(v) for v in zi], [float(v) for v in p], int(np.argmax(p))))
             yield pd.DataFrame(rows, columns=SCORE_TYPE.fieldNames())
 
-    return images.withColumn("_s", score("height", "width", "data")).select(
+    return images.withColumn("_s", score.asNondeterministic()("height", "width", "data")).select(
         "*", "_s.logits", "_s.probs", "_s.predicted_class"
     ).drop("_s")

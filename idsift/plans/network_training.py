@@ -54,7 +54,8 @@ def trunk_features(rows: DataFrame, handle: NetworkHandle, size: int = 128, mean
                     out[idx[start + j]] = row
             yield pd.Series(out)
 
-    f = spread(rows).select("image_id", F.col("class_id").alias("label"), features("content").alias("x"))
+    f = spread(rows).select("image_id", F.col("class_id").alias("label"),
+                            features.asNondeterministic()("content").alias("x"))
     return f.where(F.col("x").isNotNull()).checkpoint(eager=True)
 
 
