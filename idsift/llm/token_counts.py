@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from idsift.llm.shared import documents
+from idsift.llm.word_memo import WordMemo
 from idsift.session import ship_package
 
 MAX_TOKENS = 4096
-MAX_CACHED_WORDS = 400_000
 # A word with the spaces or the line break before it; the marker stands for a space.
 _WORD = re.compile(r"\n[^ \n]*| +[^ \n]*")
 _SPACE = "▁"
@@ -41,7 +41,7 @@ class TokenCounter:
         plain = self.model.encode(" a  b\n Å ") == self.model.encode(" a  b\n Å ".replace(" ", _SPACE))
         self.by_word = not within and plain and self.model.encode("\n a  \n", out_type=str)[:1] == [_SPACE]
         self.whole = self._whole_tokens(pieces) if self.by_word else {}
-        self.known = dict(self.whole)
+        self.memo = WordMemo(self._merged)
 
     def _merged(self, words: list[str]) -> list[int]:
         """Tokens of each word.  A line break before it parts it from the leading space that the model adds."""
@@ -58,12 +58,9 @@ class TokenCounter:
         if not text:
             return 0
         words = Counter(_WORD.findall(" " + text.replace(_SPACE, " ")))
-        new = [word for word in words if word not in self.known]
-        if len(self.known) + len(new) > MAX_CACHED_WORDS:
-            self.known = dict(self.whole)
-            new = [word for word in words if word not in self.known]
-        self.known.update(zip(new, self._merged(new)))
-        return sum(n * self.known[word] for word, n in words.items())
+        merged = words.keys() - self.whole.keys()
+        tokens = self.memo.values_of(merged)
+        return words.total() + sum(words[word] * (tokens[word] - 1) for word in merged)
 
 
 _COUNTERS: dict[str, TokenCounter] = {}

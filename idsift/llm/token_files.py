@@ -39,11 +39,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from idsift.llm.shared import documents
+from idsift.llm.word_memo import WordMemo
 from idsift.session import scratch_path, ship_package
 
 NULL_ID = -(1 << 63)
-# Words whose ids a worker remembers, and texts it splits at a time.
-MAX_CACHED_WORDS = 400_000
+# Texts that a worker splits into words at a time.
 TEXTS_AT_A_TIME = 256
 
 
@@ -59,7 +59,7 @@ class TextEncoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         apart = self._encode(["of", "the", "'s", "2"])
         self.by_word = self._encode(["of the  's\n2"])[0] == b"".join(apart)
-        self.known: dict[str, bytes] = {}
+        self.memo = WordMemo(self._encode)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -68,12 +68,9 @@ class TextEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self._encode(texts)
-        if len(self.known) > MAX_CACHED_WORDS:
-            self.known.clear()
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*split).difference(self.known))
-        self.known.update(zip(new, self._encode(new)))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        ids = self.memo.values_of(set().union(*split))
+        return [b"".join(map(ids.__getitem__, words)) for words in split]
 
 
 _ENCODERS: dict[str, TextEncoder] = {}
