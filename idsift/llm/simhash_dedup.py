@@ -36,7 +36,7 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 SEED = 42
 # Distinct fingerprints that a shard is planned for, and the most shards a tree may have.
-SHARD_ROWS = 20_000
+SHARD_ROWS = 5_000
 MAX_SHARDS = 131_072
 SAMPLE_PER_SHARD = 16
 _BLOCK = 1 << 16
