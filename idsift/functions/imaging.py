@@ -30,6 +30,12 @@ class UndecodableImage(ValueError):
     """Raised when bytes do not hold a complete, supported image."""
 
 
+class MissingDecoder(RuntimeError):
+    """Raised when a supported image cannot be decoded because a library is not installed.
+
+    It stops the job, so that intact images are never left out without notice."""
+
+
 def sniff_format(data: bytes | None) -> str | None:
     """Return 'png', 'jpeg' or 'gif' from the leading magic bytes, else None."""
     if not data:
@@ -203,7 +209,9 @@ def _decode_with_pillow(data: bytes) -> np.ndarray:
 
         from PIL import Image
     except ImportError as exc:
-        raise UndecodableImage("no decoder for this format (install Pillow)") from exc
+        if sniff_format(data) == "jpeg":
+            raise MissingDecoder("JPEG images need Pillow") from exc
+        raise UndecodableImage("unsupported format") from exc
     try:
         with Image.open(io.BytesIO(data)) as im:
             im.load()
@@ -217,7 +225,10 @@ def decode_rgb(data: bytes | None) -> np.ndarray:
     if not data:
         raise UndecodableImage("empty file")
     if sniff_format(data) == "png":
-        return decode_png(data)
+        try:
+            return decode_png(data)
+        except (ValueError, IndexError, KeyError, OverflowError, struct.error, zlib.error) as exc:
+            raise UndecodableImage(f"damaged PNG: {exc}") from exc
     if sniff_format(data) is None:
         raise UndecodableImage("unknown format")
     return _decode_with_pillow(data)

@@ -198,10 +198,12 @@ def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
     """Spread rows over the cluster before a Python scoring step.
 
     Round-robin repartitioning (locally sorted first, so a retried task sees
-    the same rows) keeps one hot path from landing in a single task.  The
-    partition count is at least the cluster's parallelism and never below the
-    input's own, so large inputs keep their input-sized tasks."""
-    n = parallelism or max(df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
+    the same rows) keeps one hot path from landing in a single task.  Without
+    ``parallelism``, the partition count is ``spark.sql.shuffle.partitions`` or the
+    cluster's parallelism, whichever is larger; both are known without running
+    anything."""
+    spark = df.sparkSession
+    n = parallelism or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(int(n))
 
 

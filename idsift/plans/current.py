@@ -138,8 +138,12 @@ def merge_log_batch(spark: SparkSession, table_root: str, batch: DataFrame, buck
     writer_opts = {"partitionOverwriteMode": "dynamic"}
     merged.write.mode("overwrite").options(**writer_opts).partitionBy("bucket").parquet(state_path)
     current = current_from_effective(merged).withColumn("bucket", _bucket(buckets))
+    # A bucket is only replaced when rows are written to it; a row without an image
+    # clears those that have no success left.
+    markers = spark.createDataFrame([(b,) for b in touched], "bucket int")
+    current = current.unionByName(markers, allowMissingColumns=True)
     current.write.mode("overwrite").options(**writer_opts).partitionBy("bucket").parquet(current_path)
-    return spark.read.parquet(current_path).select(*CURRENT_COLUMNS)
+    return spark.read.parquet(current_path).where("image_path is not null").select(*CURRENT_COLUMNS)
 
 
 def upsert_current_predictions_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -358,8 +358,7 @@ c AS (
 SELECT model_id, class_id, tp, fp, fn,
        CASE WHEN tp + fp = 0 THEN NULL ELSE tp / (tp + fp) END AS precision,
        CASE WHEN tp + fn = 0 THEN NULL ELSE tp / (tp + fn) END AS recall,
-       CASE WHEN tp + fp = 0 OR tp + fn = 0 OR tp = 0 THEN
-            CASE WHEN tp + fp = 0 OR tp + fn = 0 THEN NULL ELSE 0.0 END
+       CASE WHEN tp = 0 THEN NULL
             ELSE 2 * (tp / (tp + fp)) * (tp / (tp + fn)) / ((tp / (tp + fp)) + (tp / (tp + fn))) END AS f1
 FROM c
 """
@@ -385,9 +384,7 @@ def per_class_precision_recall(log: DataFrame, manifest: DataFrame, k: int = 3)
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     precision = F.when(tp + fp > 0, tp / (tp + fp))
     recall = F.when(tp + fn > 0, tp / (tp + fn))
-    f1 = F.when(precision + recall > 0, 2 * precision * recall / (precision + recall)).when(
-        precision.isNotNull() & recall.isNotNull(), F.lit(0.0)
-    )
+    f1 = F.when(precision + recall > 0, 2 * precision * recall / (precision + recall))
     return long.select(
         "model_id",
         F.col("class_id").cast("int"),
@@ -537,7 +534,7 @@ def approx_confidence_quantiles_from_tables(spark: SparkSession, tables_dir: str
     return approx_confidence_quantiles(T.score_log(spark, tables_dir))
 
 
-def approx_distinct_images(log: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_images(log: DataFrame, rsd: float = 0.003) -> DataFrame:
     """HyperLogLog++ estimate of distinct image paths per (run, model) and the
     exact row count; sketches merge across partitions, so no path set is ever
     gathered in one place."""

@@ -57,6 +57,8 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a Parquet table (or at least one file of it) exists at ``path``."""
     try:
         spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
     return True
