@@ -2,14 +2,18 @@
 
 The corpus is its own training data, in two halves: every text is scored with the
 counts of the half it is not in.  A word scores the share of its word pair among all
-pairs with the same first word; a pair that the other half lacks scores ``BACKOFF``
+occurrences of the word before it; a pair that the other half lacks scores ``BACKOFF``
 times the word's own share instead.  A document's score is the mean logarithm over
 its words.
 
-Pairs are dealt out by the hash of their first word, so a pair's count and its first
-word's count are taken in one place.  A first word with more than one word in
-``FREQUENT`` of the corpus is counted beforehand, and its pairs are dealt out by both
-words.  There can be no more than ``FREQUENT`` such words, so they are broadcast.
+Pairs are dealt out by their hash and counted where they meet.  Each then needs the
+count of one word: of its first word if the pair is known, else of its second.
+
+- A pair with more than one in ``HOT`` of all places would crowd one task.  Both its
+  words are as frequent, so such pairs are found among few candidates, and are scored
+  where they stand.
+- Words with more than one in ``FREQUENT`` of all places are looked up in a broadcast
+  table, which can have no more than ``FREQUENT`` rows.  Rarer words are joined.
 
 Words are told apart by 32-bit hashes.  Null and empty texts have no words and a null
 score.  Repeated rows get equal scores.  Empty tables give empty results.
@@ -23,7 +27,10 @@ from pyspark.sql import functions as F
 from idsift.llm.shared import WHITE_SPACE, bound, documents, stored
 
 BACKOFF = 0.4
-FREQUENT = 1000
+HOT = 200
+FREQUENT = 100_000
+# Stands before the first word of every text.
+START = 0
 
 
 def _other_half(prefix: str) -> Column:
@@ -38,39 +45,62 @@ def _halves(name: str, window=None) -> list[Column]:
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """Occurrences of every word in each half, from (half, words)."""
-    return texts.select("half", F.explode("words").alias("word")).groupBy("word").agg(*_halves("n"))
+    """Occurrences of every word, and of the start of a text, in each half, from (half, words)."""
+    words = F.concat(F.array(F.lit(START)), "words")
+    return texts.where(F.size("words") > 0).select("half", F.explode(words).alias("word")).groupBy("word").agg(*_halves("n"))
 
 
-def backoff_scores(texts: DataFrame) -> DataFrame:
-    """(key, total, n_words) from (key, half, words): summed log-scores by document."""
-    unigrams = stored(word_counts(texts), "word-counts")
-    size = unigrams.agg(F.coalesce(F.sum("n_0"), F.lit(0)).alias("n_0"), F.coalesce(F.sum("n_1"), F.lit(0)).alias("n_1")).first()
-    often = unigrams.where((F.col("n_0") + F.col("n_1")) * FREQUENT > size.n_0 + size.n_1)
-    often = often.select(F.col("word").alias("first"), F.col("n_0").alias("often_0"), F.col("n_1").alias("often_1"))
+def word_pairs(texts: DataFrame) -> DataFrame:
+    """(key, half, first, word) for every word of every text."""
 
     def pairs(words: Column) -> Column:
         return F.transform(words, lambda word, i: F.struct(
-            F.coalesce(F.get(words, i - 1), F.lit(0)).alias("first"), word.alias("word")))
-
-    single = texts.select("key", F.inline(bound(F.col("words"), pairs)))
-    known = F.broadcast(often.select("first", F.lit(True).alias("often")))
-    place = F.when(F.col("often"), F.hash("first", "word")).otherwise(F.col("first")).alias("place")
-    dealt = single.join(known, "first", "left").select("key", "first", "word", place).repartition("place")
-    dealt = dealt.withColumn("half", (F.col("key") % 2 != 0).cast("int"))
-    pair, first = Window.partitionBy("place", "first", "word"), Window.partitionBy("place", "first")
-    counted = dealt.select("key", "half", "first", "word", *_halves("pair", pair), *_halves("start", first))
-    counted = counted.join(F.broadcast(often), "first", "left")
-    starts = F.coalesce(_other_half("often"), _other_half("start"))
-    counted = counted.select("key", "half", "word", _other_half("pair").alias("pairs"), starts.alias("starts"))
-
-    seen = counted.where("pairs > 0").select("key", F.ln(F.col("pairs") / F.col("starts")).alias("score"))
-    unseen = counted.where("pairs = 0").select("key", "half", "word").join(unigrams, "word")
+            F.when(i > 0, F.get(words, i - 1)).otherwise(START).alias("first"), word.alias("word")))
+
+    return texts.select("key", "half", F.inline(bound(F.col("words"), pairs)))
+
+
+def hot_pairs(pairs: DataFrame, words: DataFrame, places: int) -> DataFrame:
+    """(first, word, hot_0, hot_1): pairs at more than one in ``HOT`` of all places; fewer than ``HOT`` rows."""
+    frequent = F.broadcast(words.where((F.col("n_0") + F.col("n_1")) * HOT > places).select("word"))
+    candidates = pairs.join(frequent, "word").join(frequent.withColumnRenamed("word", "first"), "first")
+    counted = candidates.groupBy("first", "word").agg(*_halves("hot"))
+    return stored(counted.where((F.col("hot_0") + F.col("hot_1")) * HOT > places), "hot-pairs")
+
+
+def backoff_scores(texts: DataFrame) -> DataFrame:
+    """(key, total, n_words) from (key, half, words): summed log-scores by document."""
+    words = stored(word_counts(texts), "word-counts")
+    counted = F.when(F.col("word") != START, F.struct("n_0", "n_1"))
+    size = words.agg(*[F.coalesce(F.sum(counted[n]), F.lit(0)).alias(n) for n in ("n_0", "n_1")]).first()
+    places = size.n_0 + size.n_1
+    pairs = word_pairs(texts)
+    marked = pairs.join(F.broadcast(hot_pairs(pairs, words, places)), ["first", "word"], "left")
+
+    same = Window.partitionBy("first", "word")
+    met = marked.where("hot_0 is null").select("key", "half", "first", "word").withColumns(
+        {f"pair_{h}": F.count(F.when(F.col("half") == h, 1)).over(same) for h in (0, 1)})
+    hot = marked.where("hot_0 is not null").withColumnsRenamed({"hot_0": "pair_0", "hot_1": "pair_1"})
+
     corpus = F.when(F.col("half") == 0, F.lit(size.n_1)).otherwise(F.lit(size.n_0))
-    share = (_other_half("n") + 1) / (corpus + 1)  # a word that the other half lacks counts as one occurrence
-    summed = [x.groupBy("key").agg(F.sum("score").alias("total"), F.count(F.lit(1)).alias("n_words"))
-              for x in (seen, unseen.select("key", F.ln(share * BACKOFF).alias("score")))]
-    return summed[0].union(summed[1]).groupBy("key").agg(F.sum("total").alias("total"), F.sum("n_words").alias("n_words"))
+    # A word that the other half lacks counts as one occurrence.
+    share = (_other_half("n") + 1) / (corpus + 1)
+    score = F.when(F.col("pairs") > 0, F.ln(F.col("pairs") / _other_half("n"))).otherwise(F.ln(share * BACKOFF))
+
+    frequent = words.where((F.col("n_0") + F.col("n_1")) * FREQUENT > places)
+    looked_up = [
+        part.select("key", "half", _other_half("pair").alias("pairs"),
+                    F.when(_other_half("pair") > 0, F.col("first")).otherwise(F.col("word")).alias("word"))
+        .join(F.broadcast(frequent), "word", "left")
+        .groupBy("key", "half")
+        .agg(F.sum(score).alias("total"), F.count("n_0").alias("n_words"),
+             F.collect_list(F.when(F.col("n_0").isNull(), F.struct("word", "pairs"))).alias("rare"))
+        for part in (met, hot)
+    ]
+    summed = stored(looked_up[0].unionByName(looked_up[1]), "frequent-scores")
+    rare = summed.select("key", "half", F.inline("rare")).join(words, "word").select("key", score.alias("total"), F.lit(1).alias("n_words"))
+    return summed.select("key", "total", "n_words").union(rare).groupBy("key").agg(
+        F.sum("total").alias("total"), F.sum("n_words").alias("n_words"))
 
 
 def score(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -135,6 +137,29 @@ def test_common_text_scores_above_rare_text(spark, docs, rows):
     assert all((got[i] is None) == (not words(text)) for i, text, *_ in rows)
 
 
+@pytest.mark.parametrize("hot, frequent", [(200, 100_000), (30, 20), (2, 2)])
+def test_scores_match_counts_taken_one_by_one(spark, rows, docs, monkeypatch, hot, frequent):
+    monkeypatch.setattr(ngram_scores, "HOT", hot)
+    monkeypatch.setattr(ngram_scores, "FREQUENT", frequent)
+    halves = {r.doc_id: r.half for r in docs.select(
+        "doc_id", F.expr("int(xxhash64(doc_id, text) % 2 != 0)").alias("half")).collect()}
+    single, double = (Counter(), Counter()), (Counter(), Counter())
+    for i, text, *_ in rows:
+        found = words(text)
+        single[halves[i]].update([None, *found] if found else [])
+        double[halves[i]].update(zip([None, *found], found))
+    expected = {}
+    for i, text, *_ in rows:
+        one, two, logs = single[1 - halves[i]], double[1 - halves[i]], []
+        size = one.total() - one[None]
+        for pair in zip([None, *words(text)], words(text)):
+            share = ngram_scores.BACKOFF * (one[pair[1]] + 1) / (size + 1)
+            logs.append(math.log(two[pair] / one[pair[0]] if two[pair] else share))
+        expected[i] = sum(logs) / len(logs) if logs else None
+    got = {r.doc_id: r.lm_score for r in ngram_scores.score(docs).collect()}
+    assert got == {i: value and pytest.approx(value) for i, value in expected.items()}
+
+
 def test_stages_take_an_empty_table(spark, docs, sf01):
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), sf01).count() == 0, name
