@@ -44,10 +44,16 @@ def _halves(name: str, window=None) -> list[Column]:
     return [(n.over(window) if window else n).alias(f"{name}_{h}") for h, n in enumerate(counts)]
 
 
+def half_of(key: Column) -> Column:
+    """The half, 0 or 1, that a text belongs to."""
+    return (key % 2 != 0).cast("int")
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """Occurrences of every word, and of the start of a text, in each half, from (half, words)."""
     words = F.concat(F.array(F.lit(START)), "words")
-    return texts.where(F.size("words") > 0).select("half", F.explode(words).alias("word")).groupBy("word").agg(*_halves("n"))
+    single = texts.where(F.size("words") > 0).select("half", F.explode(words).alias("word"))
+    return single.groupBy("word").agg(*_halves("n"))
 
 
 def word_pairs(texts: DataFrame) -> DataFrame:
@@ -77,9 +83,12 @@ def backoff_scores(texts: DataFrame) -> DataFrame:
     pairs = word_pairs(texts)
     marked = pairs.join(F.broadcast(hot_pairs(pairs, words, places)), ["first", "word"], "left")
 
-    same = Window.partitionBy("first", "word")
-    met = marked.where("hot_0 is null").select("key", "half", "first", "word").withColumns(
-        {f"pair_{h}": F.count(F.when(F.col("half") == h, 1)).over(same) for h in (0, 1)})
+    # Both words in one number: narrow rows, and a sort by a single key.
+    packed = F.shiftleft(F.col("first").cast("long"), 32).bitwiseOR(F.col("word").bitwiseAND(F.lit((1 << 32) - 1)))
+    met = marked.where("hot_0 is null").select("key", packed.alias("pair")).withColumn("half", half_of(F.col("key")))
+    met = met.select("key", "half", "pair", *_halves("pair", Window.partitionBy("pair")))
+    packed_words = {"first": F.col("pair"), "word": F.shiftleft("pair", 32)}
+    met = met.withColumns({name: F.shiftright(value, 32).cast("int") for name, value in packed_words.items()})
     hot = marked.where("hot_0 is not null").withColumnsRenamed({"hot_0": "pair_0", "hot_1": "pair_1"})
 
     corpus = F.when(F.col("half") == 0, F.lit(size.n_1)).otherwise(F.lit(size.n_0))
@@ -98,7 +107,8 @@ def backoff_scores(texts: DataFrame) -> DataFrame:
         for part in (met, hot)
     ]
     summed = stored(looked_up[0].unionByName(looked_up[1]), "frequent-scores")
-    rare = summed.select("key", "half", F.inline("rare")).join(words, "word").select("key", score.alias("total"), F.lit(1).alias("n_words"))
+    rare = summed.select("key", "half", F.inline("rare")).join(words, "word")
+    rare = rare.select("key", score.alias("total"), F.lit(1).alias("n_words"))
     return summed.select("key", "total", "n_words").union(rare).groupBy("key").agg(
         F.sum("total").alias("total"), F.sum("n_words").alias("n_words"))
 
@@ -108,7 +118,7 @@ def score(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
     text = F.col(f"`{text_column}`")
     key = F.xxhash64(id_column, text)
     words = F.transform(F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), ""), lambda w: F.hash(w))
-    texts = docs.select(key.alias("key"), (key % 2 != 0).cast("int").alias("half"), words.alias("words"))
+    texts = docs.select(key.alias("key"), half_of(key).alias("half"), words.alias("words"))
     scores = backoff_scores(texts).select("key", (F.col("total") / F.col("n_words")).alias("lm_score"))
     return docs.select(id_column, key.alias("key")).join(scores, "key", "left").select(
         id_column, "lm_score", F.exp(-F.col("lm_score")).alias("perplexity"))
