@@ -86,7 +86,8 @@ def later_copies(lines: DataFrame) -> DataFrame:
         place = F.struct(F.col("id"), F.col("row"), F.col("first"))
         copies = placed.groupBy(*same).agg(F.min(place).alias("original"), F.count(F.lit(1)).alias("copies"))
         later = placed.join(copies.where("copies > 1"), same).where(place > F.col("original"))
-        found.append(later.select("row", "first", (F.col("first") + F.col("n") - 1).alias("last")))
+        copied = later.select("row", "first", (F.col("first") + F.col("n") - 1).alias("last"))
+        found.append(stored(copied, "line-copies"))  # else the last plan would hold all rounds
         following = ranks.select("row", (F.col("at") - h).alias("at"), F.col("rank").alias("next"))
         ranks = ranked(ranks.join(following, ["row", "at"], "left").fillna(0, ["next"]).withColumnRenamed("rank", "head"),
                        "head", "next") if 2 * h <= longest else ranks
