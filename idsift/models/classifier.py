@@ -7,11 +7,12 @@ Architectures:
 * ``linear``: resize to H x W (antialiased bilinear), scale to [0, 1],
   normalise per channel, logits = W x + b over the channel-row-column vector.
 * ``pooled_linear``: the same after averaging the image down to H x W by area.
+* ``graph``: a given ONNX graph from the tensor that ``linear`` uses to the logits.
 
 Backends:
 
 * ``pytorch``: named weight arrays evaluated with NumPy on CPU.
-* ``onnx``: the same weights as an ONNX graph run by ONNX Runtime.
+* ``onnx``: the same weights as an ONNX graph, or the given graph, run by ONNX Runtime.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from __future__ import annotations
 import hashlib
 import io
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -26,7 +28,7 @@ import numpy as np
 from idsift.functions import imaging
 
 BACKENDS = ("pytorch", "onnx")
-ARCHITECTURES = ("linear", "pooled_linear")
+ARCHITECTURES = ("linear", "pooled_linear", "graph")
 
 
 def check_backend(backend: str) -> str:
@@ -45,12 +47,21 @@ class ImageClassifier:
     mean: tuple[float, ...]
     std: tuple[float, ...]
     class_names: tuple[str, ...]
-    weight: np.ndarray = field(repr=False)
+    weight: np.ndarray | None = field(repr=False, default=None)
     bias: np.ndarray | None = field(repr=False, default=None)
+    graph: bytes | None = field(repr=False, default=None)
+
+    @staticmethod
+    def from_onnx(graph: bytes, class_names: Sequence[str], height: int, width: int, mean: Sequence[float],
+                  std: Sequence[float], model_id: str = "onnx-graph") -> ImageClassifier:
+        """A classifier around a trained ONNX graph, with the preprocessing it was trained for.
+
+        Images go to the graph's first input; its first output holds the logits."""
+        return ImageClassifier(model_id, "graph", height, width, tuple(mean), tuple(std), tuple(class_names), graph=graph)
 
     @property
     def num_classes(self) -> int:
-        return int(self.weight.shape[0])
+        return len(self.class_names) if self.weight is None else int(self.weight.shape[0])
 
     # ------------------------------------------------------------ preprocessing
     def tensor(self, img: np.ndarray) -> np.ndarray:
@@ -65,12 +76,16 @@ class ImageClassifier:
     # ------------------------------------------------------------ evaluation
     def logits(self, x: np.ndarray) -> np.ndarray:
         """(n, d) float32 inputs -> (n, k) float32 logits, the named-weights backend."""
+        if self.weight is None:
+            raise ValueError(f"model {self.model_id!r} is an ONNX graph; score it with backend 'onnx'")
         out = np.asarray(x, np.float32) @ self.weight.T.astype(np.float32)
         if self.bias is not None:
             out = out + self.bias.astype(np.float32)
         return out.astype(np.float32)
 
     def onnx_bytes(self) -> bytes:
+        if self.graph is not None:
+            return self.graph
         from idsift.models.onnx_graph import linear_graph
 
         return linear_graph(self.weight, self.bias, [3, self.height, self.width])
@@ -81,9 +96,10 @@ class ImageClassifier:
             "model_id": self.model_id, "arch": self.arch, "height": self.height, "width": self.width,
             "mean": list(self.mean), "std": list(self.std), "class_names": list(self.class_names),
         }
-        arrays = {"weight": self.weight.astype(np.float32)}
-        if self.bias is not None:
-            arrays["bias"] = self.bias.astype(np.float32)
+        arrays = {name: np.asarray(value, np.float32) for name, value in (("weight", self.weight), ("bias", self.bias))
+                  if value is not None}
+        if self.graph is not None:
+            arrays["graph"] = np.frombuffer(self.graph, np.uint8)
         buf = io.BytesIO()
         np.savez(buf, meta=np.frombuffer(json.dumps(meta).encode(), dtype=np.uint8), **arrays)
         return buf.getvalue()
@@ -95,7 +111,8 @@ class ImageClassifier:
         return ImageClassifier(
             model_id=meta["model_id"], arch=meta["arch"], height=int(meta["height"]), width=int(meta["width"]),
             mean=tuple(meta["mean"]), std=tuple(meta["std"]), class_names=tuple(meta["class_names"]),
-            weight=z["weight"], bias=z["bias"] if "bias" in z.files else None,
+            weight=z["weight"] if "weight" in z.files else None, bias=z["bias"] if "bias" in z.files else None,
+            graph=z["graph"].tobytes() if "graph" in z.files else None,
         )
 
 
@@ -110,7 +127,7 @@ _LOADED: dict[tuple[str, str], object] = {}
 
 
 class _OnnxRunner:
-    def __init__(self, graph: bytes):
+    def __init__(self, graph: bytes, height: int, width: int):
         import onnxruntime as ort
 
         opts = ort.SessionOptions()
@@ -118,13 +135,17 @@ class _OnnxRunner:
         opts.inter_op_num_threads = 1
         self.session = ort.InferenceSession(graph, opts, providers=["CPUExecutionProvider"])
         self.input = self.session.get_inputs()[0].name
-        self.shape = self.session.get_inputs()[0].shape
+        batch, *item = self.session.get_inputs()[0].shape
+        self.batch = batch if isinstance(batch, int) else None
+        self.item = item if all(isinstance(d, int) for d in item) else [3, height, width]
 
     def logits(self, x: np.ndarray) -> np.ndarray:
-        feed = np.asarray(x, np.float32)
-        dims = [d if isinstance(d, int) else -1 for d in self.shape]
-        feed = feed.reshape([len(feed), *dims[1:]])
-        return np.asarray(self.session.run(None, {self.input: feed})[0], np.float32)
+        """Logits of ``x``; a graph with a fixed batch size gets full batches, the last one padded."""
+        feed = np.asarray(x, np.float32).reshape([len(x), *self.item])
+        step = self.batch or max(1, len(feed))
+        padded = np.concatenate([feed, np.zeros([-len(feed) % step, *self.item], np.float32)])
+        parts = [self.session.run(None, {self.input: padded[at:at + step]})[0] for at in range(0, len(padded), step)]
+        return np.concatenate(parts).astype(np.float32)[:len(feed)]
 
 
 class LoadedModel:
@@ -133,7 +154,7 @@ class LoadedModel:
     def __init__(self, model: ImageClassifier, backend: str):
         self.model = model
         self.backend = backend
-        self._runner = _OnnxRunner(model.onnx_bytes()) if backend == "onnx" else None
+        self._runner = _OnnxRunner(model.onnx_bytes(), model.height, model.width) if backend == "onnx" else None
 
     def logits(self, x: np.ndarray) -> np.ndarray:
         return self._runner.logits(x) if self._runner else self.model.logits(x)

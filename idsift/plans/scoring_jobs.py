@@ -79,13 +79,13 @@ def classify_image_sql_from_tables(spark: SparkSession, tables_dir: str) -> Data
 
 
 def query_images(spark: SparkSession, manifest: DataFrame, files: DataFrame, handle: SC.ModelHandle,
-                 sql: str | None = None, backend: str = "onnx") -> DataFrame:
+                 sql: str | None = None, backend: str = "onnx", root: str = TB.SERVING_ROOT) -> DataFrame:
     """Expose the manifest as view ``images`` (with an ``image`` bytes column),
     register ``classify_image`` and run caller SQL with ``:backend`` bound as a
     parameter.  The backend is checked before the statement is submitted."""
     C.check_backend(backend)
     SC.register_classify_image(spark, handle)
-    SC.spread(with_image_bytes(manifest, files)).createOrReplaceTempView("images")
+    SC.spread(with_image_bytes(manifest, files, root=root)).createOrReplaceTempView("images")
     sql = sql or "SELECT image_path, classify_image(image, :backend) AS pred FROM images"
     out = spark.sql(sql, args={"backend": backend})
     if "pred" in out.columns:
@@ -104,12 +104,15 @@ def query_images_sql_from_tables(spark: SparkSession, tables_dir: str, backend:
 # ---------------------------------------------------------------- backends
 
 def score_with_backend(manifest: DataFrame, files: DataFrame, handle: SC.ModelHandle,
-                       backend: str = "pytorch") -> DataFrame:
-    """Probabilities for manifest rows whose file exists and decodes, on the named backend."""
+                       backend: str = "pytorch", root: str = TB.SERVING_ROOT) -> DataFrame:
+    """Probabilities for manifest rows whose file exists and decodes, on the named backend.
+
+    Each file is scored once, however many rows name it."""
     C.check_backend(backend)
-    rows = SC.spread(with_image_bytes(manifest, files, how="inner"))
-    scored = rows.select("image_path", SC.score_udf(handle, backend)("image").alias("s"))
-    return scored.where(F.col("s.status") == "ok").select(
+    keyed = manifest.select("image_path", M.manifest_file_key(manifest, root).alias("_file"))
+    named = files.select(F.col("path").alias("_file"), "content").join(keyed.select("_file").distinct(), "_file", "left_semi")
+    scored = SC.spread(named).select("_file", SC.score_udf(handle, backend)("content").alias("s"))
+    return keyed.join(scored.where(F.col("s.status") == "ok"), "_file").select(
         "image_path",
         F.lit(backend).alias("backend"),
         F.col("s.predicted_class").alias("predicted_class"),
@@ -199,13 +202,13 @@ def score_manifest(spark: SparkSession, manifest: DataFrame, files: DataFrame, h
 def batch_prediction_details(spark: SparkSession, manifest: DataFrame, files: DataFrame, handle: SC.ModelHandle,
                              backend: str = "pytorch", on_error: str = "fail", output_path: str | None = None,
                              preview_rows: int = 30, seed: int = 7, show: bool = False,
-                             single_file: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+                             single_file: bool = False, root: str = TB.SERVING_ROOT) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The whole scoring job: score every manifest row once, write the nine
     prediction-detail columns as a headed CSV, and return (details, preview,
     pairwise confusion counts), all read from the one scored result.  With
     ``show`` the preview rows (untruncated) and the counts are printed."""
     C.check_backend(backend)
-    scored = cut_lineage(score_manifest(spark, manifest, files, handle, backend, on_error))
+    scored = cut_lineage(score_manifest(spark, manifest, files, handle, backend, on_error, root))
     details = scored.select(*_details_columns())
     sinks.write_predictions_csv(details, output_path or scratch_path(spark, "prediction-details"), single_file)
     preview = R.random_preview(scored.withColumn("_k", F.xxhash64("image_path", "actual_class", "actual_class_id")),
@@ -244,11 +247,12 @@ def batch_prediction_details_from_tables(spark: SparkSession, tables_dir: str, b
 
 
 def batch_pairwise_confusion(spark: SparkSession, manifest: DataFrame, files: DataFrame, handle: SC.ModelHandle,
-                             backend: str = "pytorch", on_error: str = "null") -> DataFrame:
+                             backend: str = "pytorch", on_error: str = "null",
+                             root: str = TB.SERVING_ROOT) -> DataFrame:
     """Filter to true classes 0 and 1 before scoring, score each kept row once,
     and count the crop-versus-font cells."""
     kept = M.filter_classes(manifest, (0, 1))
-    return pairwise_counts(score_manifest(spark, kept, files, handle, backend, on_error))
+    return pairwise_counts(score_manifest(spark, kept, files, handle, backend, on_error, root))
 
 
 def batch_pairwise_confusion_from_tables(spark: SparkSession, tables_dir: str, backend: str = "pytorch",
@@ -262,16 +266,16 @@ def batch_pairwise_confusion_from_tables(spark: SparkSession, tables_dir: str, b
 
 def sequential_prediction_records(spark: SparkSession, manifest: DataFrame, files: DataFrame,
                                   handle: SC.ModelHandle, backend: str = "pytorch", on_error: str = "null",
-                                  output_path: str | None = None,
-                                  single_file: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+                                  output_path: str | None = None, single_file: bool = False,
+                                  root: str = TB.SERVING_ROOT) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Score rows whose file exists, write eight-column records to 4 places as
     a headed CSV, and compute one-versus-rest counts (positive class 1) from
     the written rows.  Returns (records, missing rows, counts)."""
     C.check_backend(backend)
-    missing = M.missing_images(manifest, files)
-    keyed = manifest.withColumn("_file", M.manifest_file_key(manifest))
+    missing = M.missing_images(manifest, files, root)
+    keyed = manifest.withColumn("_file", M.manifest_file_key(manifest, root))
     present = keyed.join(files.select(F.col("path").alias("_file")), "_file", "left_semi").drop("_file")
-    scored = score_manifest(spark, present, files, handle, backend, on_error).where(
+    scored = score_manifest(spark, present, files, handle, backend, on_error, root).where(
         F.col("pred.pred_class_id").isNotNull()
     )
     p = F.col("pred")

@@ -305,3 +305,20 @@ def test_hourly_stream_emits_each_hour_once(spark, data_root):
     assert rows and len(keys) == len(set(keys))
     full = {(r.hour, r.model_id): r.n for r in _hourly_batch(spark, log, manifest, 10**15).collect()}
     assert all(r.n <= full[(r.hour, r.model_id)] and 0 <= r.accuracy <= 100 for r in rows)
+
+
+def test_hourly_stream_counts_late_rows_of_an_open_hour(spark):
+    manifest = spark.createDataFrame([("a.png", "font_issue", 0)], "image_path string, actual_class string, actual_class_id int")
+    base = scratch_path(spark, "hourly-late")
+    for number, times in enumerate([["10:10", "11:00"], ["10:15"], ["13:00"], ["10:20"]]):
+        rows = spark.createDataFrame([(10 * number + i, f"2026-03-02 {t}:00") for i, t in enumerate(times)], "score_id long, at string")
+        rows.selectExpr(
+            "score_id", "'r' AS run_id", "'m' AS model_id", "'onnx' AS backend", "'a.png' AS image_path", "1 AS attempt",
+            "CAST(array(3, 1, 0) AS array<float>) AS logits", "CAST(NULL AS string) AS error", "5 AS latency_ms",
+            "CAST(at AS timestamp) AS scored_at", "CAST(at AS timestamp) AS ingested_at",
+        ).coalesce(1).write.mode("append").parquet(f"{base}/landing")
+        LS.hourly_accuracy_stream(LS.read_log_stream(spark, f"{base}/landing"), manifest, f"{base}/out", f"{base}/ckpt",
+                                  lateness="30 minutes").awaitTermination()
+    got = {r.hour: (r.n, r.n_correct) for r in LS.read_hourly(spark, f"{base}/out").select(
+        F.date_format("hour", "HH").alias("hour"), "n", "n_correct").collect()}
+    assert got == {"10": (2, 2), "11": (1, 1)}
