@@ -6,8 +6,9 @@ occurrences of the word before it; a pair that the other half lacks scores ``BAC
 times the word's own share instead.  A document's score is the mean logarithm over
 its words.
 
-Pairs are dealt out by their hash and counted where they meet.  Each then needs the
-count of one word: of its first word if the pair is known, else of its second.
+Pairs are dealt out by their hash and counted where they meet.  They travel as arrays,
+many pairs to a row, which halves what is moved.  Each then needs the count of one
+word: of its first word if the pair is known, else of its second.
 
 - A pair with more than one in ``HOT`` of all places would crowd one task.  Both its
   words are as frequent, so such pairs are found among few candidates, and are scored
@@ -21,14 +22,24 @@ score.  Repeated rows get equal scores.  Empty tables give empty results.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from idsift.llm.shared import WHITE_SPACE, bound, documents, stored
+from idsift.session import ship_package
 
 BACKOFF = 0.4
 HOT = 200
-FREQUENT = 100_000
+FREQUENT = 1_000_000
+# Pairs that a partition is planned for, and the most partitions; larger ones are sorted on disk.
+PARTITION_PAIRS = 2_000_000
+MAX_PARTITIONS = 10_000
+# Pairs that a task packs at a time.
+PACKED_PAIRS = 1_000_000
 # Stands before the first word of every text.
 START = 0
 
@@ -74,6 +85,36 @@ def hot_pairs(pairs: DataFrame, words: DataFrame, places: int) -> DataFrame:
     return stored(counted.where((F.col("hot_0") + F.col("hot_1")) * HOT > places), "hot-pairs")
 
 
+def dealt_by_pair(pairs: DataFrame, places: int) -> DataFrame:
+    """(part, key, pair): the rows of ``pairs`` (key, pair), equal pairs in the same partition ``part``."""
+    ship_package(pairs.sparkSession)
+    parts = min(MAX_PARTITIONS, places // PARTITION_PAIRS + 1)
+
+    def packed(rows: list[pd.DataFrame]) -> pd.DataFrame:
+        keys, pairs = (np.concatenate([r[name].to_numpy(np.int64) for r in rows]) for name in ("key", "pair"))
+        mixed = pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)  # spreads every bit to the upper ones
+        part = ((mixed >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        present, starts = np.unique(part[order], return_index=True)
+        return pd.DataFrame({"part": present, "keys": np.split(keys[order], starts[1:]),
+                             "pairs": np.split(pairs[order], starts[1:])})
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += len(batch)
+            if size >= PACKED_PAIRS:
+                yield packed(held)
+                held, size = [], 0
+        if size:
+            yield packed(held)
+
+    moved = pairs.mapInPandas(pack, "part int, keys array<long>, pairs array<long>").repartitionById(parts, F.col("part"))
+    both = F.arrays_zip(F.col("keys").alias("key"), F.col("pairs").alias("pair"))
+    return moved.select("part", F.inline(both))
+
+
 def backoff_scores(texts: DataFrame) -> DataFrame:
     """(key, total, n_words) from (key, half, words): summed log-scores by document."""
     words = stored(word_counts(texts), "word-counts")
@@ -85,8 +126,9 @@ def backoff_scores(texts: DataFrame) -> DataFrame:
 
     # Both words in one number: narrow rows, and a sort by a single key.
     packed = F.shiftleft(F.col("first").cast("long"), 32).bitwiseOR(F.col("word").bitwiseAND(F.lit((1 << 32) - 1)))
-    met = marked.where("hot_0 is null").select("key", packed.alias("pair")).withColumn("half", half_of(F.col("key")))
-    met = met.select("key", "half", "pair", *_halves("pair", Window.partitionBy("pair")))
+    met = dealt_by_pair(marked.where("hot_0 is null").select("key", packed.alias("pair")), places)
+    met = met.withColumn("half", half_of(F.col("key")))
+    met = met.select("key", "half", "pair", *_halves("pair", Window.partitionBy("part", "pair")))
     packed_words = {"first": F.col("pair"), "word": F.shiftleft("pair", 32)}
     met = met.withColumns({name: F.shiftright(value, 32).cast("int") for name, value in packed_words.items()})
     hot = marked.where("hot_0 is not null").withColumnsRenamed({"hot_0": "pair_0", "hot_1": "pair_1"})
