@@ -131,6 +131,27 @@ def test_later_copies_of_line_runs_go(spark):
     assert {r.doc_id: r.text for r in line_dedup.without_repeats(docs).collect()} == {1: f"one\n{run}\ntwo", 2: "three\nfour", 3: None}
 
 
+def test_later_copies_inside_lines_match_a_word_by_word_search(spark):
+    rng = random.Random(7)
+    fresh = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    passage, short = fresh(70), fresh(49)
+    texts = [fresh(9) + passage + fresh(5), fresh(30) + passage[3:60] + fresh(40), short + fresh(2), fresh(3) + short,
+             ["x"] * 130, fresh(4) + passage + passage[:55], passage[:50], []]
+    texts = [(i, " ".join(w) if i % 2 else "\n".join([" ".join(w[:20]), " ".join(w[20:])])) for i, w in enumerate(texts)]
+    seen, expected = set(), {}
+    for i, text in texts:
+        found, gone = words(text), set()
+        for at in range(len(found) - 49):
+            window = tuple(found[at:at + 50])
+            gone |= set(range(at, at + 50)) if window in seen else set()
+            seen.add(window)
+        expected[i] = [w for at, w in enumerate(found) if at not in gone]
+    docs = spark.createDataFrame([*texts, texts[0]], "doc_id long, text string").repartition(3)
+    got = line_dedup.without_repeats(docs).collect()
+    assert len(got) == len(texts) + 1
+    assert all(words(r.text) == expected[r.doc_id] for r in got)
+
+
 def test_common_text_scores_above_rare_text(spark, docs, rows):
     got = {r.doc_id: r.lm_score for r in ngram_scores.score(docs).collect()}
     assert len(got) == len(rows)
