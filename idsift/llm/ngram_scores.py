@@ -1,23 +1,24 @@
 """Stupid-backoff language-model scores, computed with joins and counts.
 
-The corpus is its own training data, in two halves: every text is scored with the
-counts of the half it is not in.  A word scores the share of its word pair among all
-occurrences of the word before it; a pair that the other half lacks scores ``BACKOFF``
-times the word's own share instead.  A document's score is the mean logarithm over
-its words.
+The corpus is its own training data: every text is scored with the counts of all other
+texts, which are those of the corpus less its own.  A word scores the share of its word
+pair among all occurrences of the word before it; a pair that no other text has scores
+``BACKOFF`` times the word's own share instead.  A document's score is the mean logarithm
+over its words.
 
-Pairs are dealt out by their hash and counted where they meet.  They travel as arrays,
-many pairs to a row, which halves what is moved.  Each then needs the count of one
-word: of its first word if the pair is known, else of its second.
+Each text's distinct pairs are dealt out by their hash and counted where they meet.  They
+travel as arrays, many pairs to a row, with the text's own counts of the pair and of both
+words.  Each then needs the corpus count of one word: of its first word if another text
+has the pair, else of its second.
 
 - A pair with more than one in ``HOT`` of all places would crowd one task.  Both its
-  words are as frequent, so such pairs are found among few candidates, and are scored
-  where they stand.
+  words are as frequent, so such pairs are found among few candidates, counted ahead, and
+  dealt out by text.
 - Words with more than one in ``FREQUENT`` of all places are looked up in a broadcast
   table, which can have no more than ``FREQUENT`` rows.  Rarer words are joined.
 
 Words are told apart by 32-bit hashes.  Null and empty texts have no words and a null
-score.  Repeated rows get equal scores.  Empty tables give empty results.
+score.  Copies count for each other and get equal scores.  Empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,119 +41,138 @@ PARTITION_PAIRS = 2_000_000
 MAX_PARTITIONS = 10_000
 # Pairs that a task packs at a time.
 PACKED_PAIRS = 1_000_000
+# Texts whose pairs a task counts at a time.
+CHUNK = 500
 # Stands before the first word of every text.
 START = 0
 
 
-def _other_half(prefix: str) -> Column:
-    """The count of the half that the row is not in."""
-    return F.when(F.col("half") == 0, F.col(f"{prefix}_1")).otherwise(F.col(f"{prefix}_0"))
-
-
-def _halves(name: str, window=None) -> list[Column]:
-    """How many rows each half has, in total or over a window."""
-    counts = [F.count(F.when(F.col("half") == h, 1)) for h in (0, 1)]
-    return [(n.over(window) if window else n).alias(f"{name}_{h}") for h, n in enumerate(counts)]
-
-
-def half_of(key: Column) -> Column:
-    """The half, 0 or 1, that a text belongs to."""
-    return (key % 2 != 0).cast("int")
-
-
 def word_counts(texts: DataFrame) -> DataFrame:
-    """Occurrences of every word, and of the start of a text, in each half, from (half, words)."""
-    words = F.concat(F.array(F.lit(START)), "words")
-    single = texts.where(F.size("words") > 0).select("half", F.explode(words).alias("word"))
-    return single.groupBy("word").agg(*_halves("n"))
+    """(word, n): occurrences of every word, and of the start of a text, from (key, words)."""
+    return texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def word_pairs(texts: DataFrame) -> DataFrame:
-    """(key, half, first, word) for every word of every text."""
+    """(first, word) for every word of every text."""
 
     def pairs(words: Column) -> Column:
-        return F.transform(words, lambda word, i: F.struct(
-            F.when(i > 0, F.get(words, i - 1)).otherwise(START).alias("first"), word.alias("word")))
+        following = F.slice(words, 2, F.size(words))
+        return F.transform(following, lambda word, i: F.struct(F.get(words, i).alias("first"), word.alias("word")))
 
-    return texts.select("key", "half", F.inline(bound(F.col("words"), pairs)))
+    return texts.select(F.inline(bound(F.col("words"), pairs)))
 
 
-def hot_pairs(pairs: DataFrame, words: DataFrame, places: int) -> DataFrame:
-    """(first, word, hot_0, hot_1): pairs at more than one in ``HOT`` of all places; fewer than ``HOT`` rows."""
-    frequent = F.broadcast(words.where((F.col("n_0") + F.col("n_1")) * HOT > places).select("word"))
-    candidates = pairs.join(frequent, "word").join(frequent.withColumnRenamed("word", "first"), "first")
-    counted = candidates.groupBy("first", "word").agg(*_halves("hot"))
-    return stored(counted.where((F.col("hot_0") + F.col("hot_1")) * HOT > places), "hot-pairs")
+def packed_pair() -> Column:
+    """Both words in one number: narrow rows, and a sort by a single key."""
+    return F.shiftleft(F.col("first").cast("long"), 32).bitwiseOR(F.col("word").bitwiseAND(F.lit((1 << 32) - 1)))
 
 
-def dealt_by_pair(pairs: DataFrame, places: int) -> DataFrame:
-    """(part, key, pair): the rows of ``pairs`` (key, pair), equal pairs in the same partition ``part``."""
-    ship_package(pairs.sparkSession)
+def hot_pairs(pairs: DataFrame, words: DataFrame, places: int) -> DataFrame:
+    """(pair, hot): counts of pairs at more than one in ``HOT`` of all places; fewer than ``HOT`` rows."""
+    frequent = F.broadcast(words.where(F.col("n") * HOT > places).select("word"))
+    candidates = pairs.join(frequent, "word").join(frequent.withColumnRenamed("word", "first"), "first")
+    counted = candidates.groupBy(packed_pair().alias("pair")).agg(F.count(F.lit(1)).alias("hot"))
+    return stored(counted.where(F.col("hot") * HOT > places), "hot-pairs")
+
+
+def _own_pairs(rows: pa.RecordBatch) -> np.ndarray:
+    """Every text's distinct pairs, as columns: key, pair, and the text's own counts of the pair, its first and its second word."""
+    lists = rows.column("words")
+    words = lists.flatten().to_numpy(zero_copy_only=False)
+    sizes = np.diff(lists.offsets.to_numpy())
+    text = np.repeat(np.arange(len(sizes), dtype=np.int64), sizes)
+    bits = words.astype(np.int64) & 0xFFFFFFFF
+    _, single, counts = np.unique((text << 32) | bits, return_inverse=True, return_counts=True)
+    at = np.flatnonzero(text[1:] == text[:-1])
+    _, chosen, times = np.unique((single[at] << 32) | single[at + 1], return_index=True, return_counts=True)
+    order = np.argsort(at[chosen])
+    at, times = at[chosen][order], times[order]
+    keys = rows.column("key").to_numpy()[text[at]]
+    return np.stack([keys, (bits[at] << 32) | bits[at + 1], times, counts[single[at]], counts[single[at + 1]]])
+
+
+def dealt_by_pair(texts: DataFrame, hot: list[int], places: int) -> DataFrame:
+    """(part, key, pair, times, own_first, own_word): every text's distinct pairs with its own counts.
+
+    Equal pairs are in the same partition ``part``, except for the ``hot`` ones."""
+    ship_package(texts.sparkSession)
     parts = min(MAX_PARTITIONS, places // PARTITION_PAIRS + 1)
 
-    def packed(rows: list[pd.DataFrame]) -> pd.DataFrame:
-        keys, pairs = (np.concatenate([r[name].to_numpy(np.int64) for r in rows]) for name in ("key", "pair"))
-        mixed = pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)  # spreads every bit to the upper ones
+    def packed(pairs: np.ndarray, counts: str) -> pa.RecordBatch:
+        dealt = np.where(np.isin(pairs[1], hot), pairs[0], pairs[1]).view(np.uint64)
+        mixed = dealt * np.uint64(0x9E3779B97F4A7C15)  # spreads every bit to the upper ones
         part = ((mixed >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
         order = np.argsort(part, kind="stable")
         present, starts = np.unique(part[order], return_index=True)
-        return pd.DataFrame({"part": present, "keys": np.split(keys[order], starts[1:]),
-                             "pairs": np.split(pairs[order], starts[1:])})
-
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size = [], 0
+        offsets = pa.array(np.append(starts, len(part)).astype(np.int32))
+        pairs = pairs[:, order]
+        none = pa.nulls(len(present))
+        columns = [pa.ListArray.from_arrays(offsets, pa.array(column)) for column in pairs[:2]]
+        for kind, dtype in (("small", np.int8), ("large", np.int32)):
+            type_ = pa.list_(pa.from_numpy_dtype(dtype))
+            columns += [pa.ListArray.from_arrays(offsets, pa.array(column.astype(dtype))) if kind == counts
+                        else none.cast(type_) for column in pairs[2:]]
+        return pa.RecordBatch.from_arrays([pa.array(present), *columns], names)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Most counts fit a byte, which halves what they add; the others travel apart.
+        held = {"small": [], "large": []}
         for batch in batches:
-            held.append(batch)
-            size += len(batch)
-            if size >= PACKED_PAIRS:
-                yield packed(held)
-                held, size = [], 0
-        if size:
-            yield packed(held)
-
-    moved = pairs.mapInPandas(pack, "part int, keys array<long>, pairs array<long>").repartitionById(parts, F.col("part"))
-    both = F.arrays_zip(F.col("keys").alias("key"), F.col("pairs").alias("pair"))
-    return moved.select("part", F.inline(both))
+            for start in range(0, batch.num_rows, CHUNK):
+                pairs = _own_pairs(batch.slice(start, CHUNK))
+                small = pairs[2:].max(axis=0, initial=0) < 128
+                for counts, chosen in (("small", small), ("large", ~small)):
+                    held[counts].append(pairs[:, chosen])
+                    if sum(p.shape[1] for p in held[counts]) >= PACKED_PAIRS:
+                        yield packed(np.concatenate(held[counts], axis=1), counts)
+                        held[counts] = []
+        for counts, left in held.items():
+            if any(p.shape[1] for p in left):
+                yield packed(np.concatenate(left, axis=1), counts)
+
+    own = ["times", "own_first", "own_word"]
+    names = ["part", "key", "pair", *[f"small_{c}" for c in own], *[f"large_{c}" for c in own]]
+    types = ["int", *["array<long>"] * 2, *["array<tinyint>"] * 3, *["array<int>"] * 3]
+    moved = texts.mapInArrow(pack, ", ".join(f"{n} {t}" for n, t in zip(names, types))).repartitionById(parts, F.col("part"))
+    counts = [F.coalesce(F.col(f"small_{c}").cast("array<int>"), f"large_{c}").alias(c) for c in own]
+    return moved.select("part", F.inline(F.arrays_zip("key", "pair", *counts)).alias("key", "pair", *own))
 
 
 def backoff_scores(texts: DataFrame) -> DataFrame:
-    """(key, total, n_words) from (key, half, words): summed log-scores by document."""
+    """(key, lm_score) from (key, words): mean log-scores of texts with words."""
+    start = F.array(F.lit(START))
+    texts = texts.where(F.size("words") > 0).select("key", F.concat(start, "words").alias("words"))
     words = stored(word_counts(texts), "word-counts")
-    counted = F.when(F.col("word") != START, F.struct("n_0", "n_1"))
-    size = words.agg(*[F.coalesce(F.sum(counted[n]), F.lit(0)).alias(n) for n in ("n_0", "n_1")]).first()
-    places = size.n_0 + size.n_1
-    pairs = word_pairs(texts)
-    marked = pairs.join(F.broadcast(hot_pairs(pairs, words, places)), ["first", "word"], "left")
-
-    # Both words in one number: narrow rows, and a sort by a single key.
-    packed = F.shiftleft(F.col("first").cast("long"), 32).bitwiseOR(F.col("word").bitwiseAND(F.lit((1 << 32) - 1)))
-    met = dealt_by_pair(marked.where("hot_0 is null").select("key", packed.alias("pair")), places)
-    met = met.withColumn("half", half_of(F.col("key")))
-    met = met.select("key", "half", "pair", *_halves("pair", Window.partitionBy("part", "pair")))
-    packed_words = {"first": F.col("pair"), "word": F.shiftleft("pair", 32)}
-    met = met.withColumns({name: F.shiftright(value, 32).cast("int") for name, value in packed_words.items()})
-    hot = marked.where("hot_0 is not null").withColumnsRenamed({"hot_0": "pair_0", "hot_1": "pair_1"})
-
-    corpus = F.when(F.col("half") == 0, F.lit(size.n_1)).otherwise(F.lit(size.n_0))
-    # A word that the other half lacks counts as one occurrence.
-    share = (_other_half("n") + 1) / (corpus + 1)
-    score = F.when(F.col("pairs") > 0, F.ln(F.col("pairs") / _other_half("n"))).otherwise(F.ln(share * BACKOFF))
-
-    frequent = words.where((F.col("n_0") + F.col("n_1")) * FREQUENT > places)
-    looked_up = [
-        part.select("key", "half", _other_half("pair").alias("pairs"),
-                    F.when(_other_half("pair") > 0, F.col("first")).otherwise(F.col("word")).alias("word"))
-        .join(F.broadcast(frequent), "word", "left")
-        .groupBy("key", "half")
-        .agg(F.sum(score).alias("total"), F.count("n_0").alias("n_words"),
-             F.collect_list(F.when(F.col("n_0").isNull(), F.struct("word", "pairs"))).alias("rare"))
-        for part in (met, hot)
-    ]
-    summed = stored(looked_up[0].unionByName(looked_up[1]), "frequent-scores")
-    rare = summed.select("key", "half", F.inline("rare")).join(words, "word")
-    rare = rare.select("key", score.alias("total"), F.lit(1).alias("n_words"))
-    return summed.select("key", "total", "n_words").union(rare).groupBy("key").agg(
-        F.sum("total").alias("total"), F.sum("n_words").alias("n_words"))
+    places = words.where(F.col("word") != START).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    hot = hot_pairs(word_pairs(texts), words, places)
+    met = dealt_by_pair(texts, [r.pair for r in hot.collect()], places)
+    met = met.withColumn("met", F.sum("times").over(Window.partitionBy("part", "pair"))).join(F.broadcast(hot), "pair", "left")
+
+    # All counts are those of the other texts.
+    others = F.coalesce("hot", "met") - F.col("times")
+    first, word = F.shiftright("pair", 32).cast("int"), F.shiftright(F.shiftleft("pair", 32), 32).cast("int")
+    looked_up = met.select("key", "times", others.alias("pairs"), (first == START).alias("starts"),
+                           F.when(others > 0, first).otherwise(word).alias("word"),
+                           F.when(others > 0, F.col("own_first")).otherwise(F.col("own_word")).alias("own"))
+    n = F.col("n") - F.col("own")
+    # The size of the other texts, by which unknown pairs are divided, follows at the end.
+    score = F.col("times") * F.when(F.col("pairs") > 0, F.ln(F.col("pairs") / n)).otherwise(F.ln((n + 1) * BACKOFF))
+    frequent = words.where(F.col("n") * FREQUENT > places)
+    summed = stored(looked_up.join(F.broadcast(frequent), "word", "left").groupBy("key").agg(
+        F.sum(score).alias("total"),
+        F.sum("times").alias("n_words"),
+        F.sum(F.when(F.col("pairs") > 0, 0).otherwise(F.col("times"))).alias("unknown"),
+        F.sum(F.when(F.col("starts"), F.col("times")).otherwise(0)).alias("copies"),
+        F.collect_list(F.when(F.col("n").isNull(), F.struct("word", "pairs", "own", "times"))).alias("rare"),
+    ), "frequent-scores")
+    rare = summed.select("key", F.inline("rare")).join(words, "word").select("key", score.alias("total"))
+    sums = ["total", "n_words", "unknown", "copies"]
+    every = summed.select("key", *sums).unionByName(rare, allowMissingColumns=True)
+    every = every.groupBy("key").agg(*[F.sum(c).alias(c) for c in sums])
+    # A word that the other texts lack counts as one occurrence.
+    size = F.lit(places) - F.col("n_words") / F.col("copies") + 1
+    total = F.col("total") - F.col("unknown") * F.ln(size)
+    return every.select("key", (total / F.col("n_words")).alias("lm_score"))
 
 
 def score(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -160,8 +180,8 @@ def score(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
     text = F.col(f"`{text_column}`")
     key = F.xxhash64(id_column, text)
     words = F.transform(F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), ""), lambda w: F.hash(w))
-    texts = docs.select(key.alias("key"), half_of(key).alias("half"), words.alias("words"))
-    scores = backoff_scores(texts).select("key", (F.col("total") / F.col("n_words")).alias("lm_score"))
+    texts = docs.select(key.alias("key"), words.alias("words"))
+    scores = backoff_scores(texts)
     return docs.select(id_column, key.alias("key")).join(scores, "key", "left").select(
         id_column, "lm_score", F.exp(-F.col("lm_score")).alias("perplexity"))
 

@@ -162,18 +162,17 @@ def test_common_text_scores_above_rare_text(spark, docs, rows):
 def test_scores_match_counts_taken_one_by_one(spark, rows, docs, monkeypatch, hot, frequent):
     monkeypatch.setattr(ngram_scores, "HOT", hot)
     monkeypatch.setattr(ngram_scores, "FREQUENT", frequent)
-    halves = {r.doc_id: r.half for r in docs.select(
-        "doc_id", F.expr("int(xxhash64(doc_id, text) % 2 != 0)").alias("half")).collect()}
-    single, double = (Counter(), Counter()), (Counter(), Counter())
-    for i, text, *_ in rows:
+    single, double = Counter(), Counter()
+    for _, text, *_ in rows:
         found = words(text)
-        single[halves[i]].update([None, *found] if found else [])
-        double[halves[i]].update(zip([None, *found], found))
+        single.update([None, *found] if found else [])
+        double.update(zip([None, *found], found))
     expected = {}
     for i, text, *_ in rows:
-        one, two, logs = single[1 - halves[i]], double[1 - halves[i]], []
+        found = words(text)
+        one, two, logs = single - Counter([None, *found]), double - Counter(zip([None, *found], found)), []
         size = one.total() - one[None]
-        for pair in zip([None, *words(text)], words(text)):
+        for pair in zip([None, *found], found):
             share = ngram_scores.BACKOFF * (one[pair[1]] + 1) / (size + 1)
             logs.append(math.log(two[pair] / one[pair[0]] if two[pair] else share))
         expected[i] = sum(logs) / len(logs) if logs else None
@@ -181,6 +180,12 @@ def test_scores_match_counts_taken_one_by_one(spark, rows, docs, monkeypatch, ho
     assert got == {i: value and pytest.approx(value) for i, value in expected.items()}
 
 
+def test_copies_score_alike_under_any_id(spark):
+    texts = [(i, "a pair that only copies hold") for i in range(12)] + [(0, "a pair that only copies hold"), (99, "another text")]
+    got = ngram_scores.score(spark.createDataFrame(texts, "doc_id long, text string")).where("doc_id < 99").collect()
+    assert len(got) == 13 and [r.lm_score for r in got] == [pytest.approx(got[0].lm_score)] * len(got)
+
+
 def test_stages_take_an_empty_table(spark, docs, sf01):
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), sf01).count() == 0, name
