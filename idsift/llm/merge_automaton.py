@@ -26,7 +26,9 @@ import hashlib
 import json
 import os
 import re
+import struct
 from collections.abc import Sequence
+from string import ascii_lowercase
 
 import numpy as np
 import pandas as pd
@@ -39,7 +41,7 @@ from idsift.llm.word_memo import WordMemo
 from idsift.session import ship_package
 
 # Encoded words that a worker remembers.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 
 
 class MergeAutomaton:
@@ -79,10 +81,11 @@ class MergeAutomaton:
                 continue
             last = bool(end) and token.endswith(end)
             state = self.start if last else rows.setdefault(barred[token], barred[token].to_bytes(width, "little"))
+            *before, symbol = self.symbols(token.removesuffix(end), last)
             node = self.arcs
-            for symbol in self.symbols(token.removesuffix(end), last):
-                node = node.setdefault(symbol, {})
-            node[None] = (number, state, place[token] >> 3, 1 << (place[token] & 7))
+            for earlier in before:
+                node = node.setdefault(earlier, [{}, None])[0]
+            node.setdefault(symbol, [{}, None])[1] = (number, state, place[token] >> 3, 1 << (place[token] & 7))
 
     def symbols(self, word: str, ended: bool = True) -> list[str]:
         return [*word[:-1], word[-1] + self.end] if word and ended else list(word)
@@ -90,46 +93,57 @@ class MergeAutomaton:
     def encode(self, word: str) -> list[int]:
         """The ids along the word's path.
 
-        Every beginning of the word has one path, so each position gets one state."""
+        At each position the longest token that may follow is tried first.  Every beginning
+        of the word has one path, so a position that led nowhere is never tried again."""
         symbols = self.symbols(word)
-        states: list[bytes | None] = [self.start, *[None] * len(symbols)]
-        arrived: list[tuple[int, int]] = [(0, 0)] * len(states)
-        for begin, state in enumerate(states):
+        path: list[int] = []
+        tried, open_ = set(), [(0, 0, 0, self.start)]  # tokens before, the last one's id, position, state
+        while open_:
+            n_before, number, begin, state = open_.pop()
+            path[n_before:] = [number]
+            if begin == len(symbols):
+                break
+            if begin in tried:
+                continue
+            tried.add(begin)
             node = self.arcs
             for at in range(begin, len(symbols)):
-                node = node.get(symbols[at])
-                if node is None:
+                if symbols[at] not in node:
                     break
-                if None in node and states[at + 1] is None:
-                    number, following, octet, bit = node[None]
-                    if not state[octet] & bit:
-                        states[at + 1], arrived[at + 1] = following, (number, begin)
-        path, at = [], len(symbols)
-        while at:
-            number, at = arrived[at]
-            path.append(number)
-        return path[::-1]
+                node, arc = node[symbols[at]]
+                if arc and not state[arc[2]] & arc[3]:
+                    open_.append((n_before + 1, arc[0], at + 1, arc[1]))
+        return path[1:]
 
 
-class WordCoder:
-    """Encodes texts word by word with a ``tokenizers`` vocabulary's merges, and decodes ids."""
+class WordEncoder:
+    """Encodes texts word by word with a ``tokenizers`` vocabulary's merges."""
 
     def __init__(self, definition: str):
         rules, model = Tokenizer.from_str(definition), json.loads(definition)["model"]
         if [piece.strip() for piece, _ in rules.pre_tokenizer.pre_tokenize_str("a b")] != ["a", "b"]:
             raise ValueError("the vocabulary's words hold white space")
         self.normalize, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
+        # Rules that keep the alphabet in one piece keep every run of its letters.
+        self.letters_together = [piece for piece, _ in self.split(ascii_lowercase)] == [ascii_lowercase]
         merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
         self.automaton = MergeAutomaton(model["vocab"], merges, model["end_of_word_suffix"] or "")
-        added = rules.get_added_tokens_decoder()
-        self.labels = {number: token for token, number in model["vocab"].items()}
-        self.labels |= {number: token.content for number, token in added.items()}
-        self.special = {token.content: number for number, token in added.items()}
-        self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if added else None
+        self.special = {token.content: number for number, token in rules.get_added_tokens_decoder().items()}
+        self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.memo = WordMemo(self._encode_words, REMEMBERED_WORDS)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        return [np.array(self._encode_word(word), "<u4").tobytes() for word in words]
+        joined = " ".join(words)
+        plain = self.normalize(joined).split(" ") if not (self.specials and self.specials.search(joined)) else []
+        if len(plain) != len(words):  # special strings, empty words or other white space
+            return [self._packed(self._encode_word(word)) for word in words]
+        encode, split, together = self.automaton.encode, self.split, self.letters_together
+        return [self._packed(encode(word) if together and word.isascii() and word.isalpha()
+                             else [n for piece, _ in split(word) for n in encode(piece)]) for word in plain]
+
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _encode_word(self, word: str) -> list[int]:
         ids: list[int] = []
@@ -143,22 +157,29 @@ class WordCoder:
 
     def encode(self, text: str) -> bytes:
         """Ids as unsigned 32-bit little-endian integers."""
-        words = text.replace("\n", " ").split(" ")
+        words = [word for word in text.replace("\n", " ").split(" ") if word]
         return b"".join(map(self.memo.values_of(set(words)).__getitem__, words))
 
-    def decode(self, ids: bytes) -> str:
-        return " ".join(map(self.labels.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+_ENCODERS: dict[str, WordEncoder] = {}
+_LABELS: dict[str, dict[int, str]] = {}
 
 
-_CODERS: dict[str, WordCoder] = {}
+def word_encoder(definition: str) -> WordEncoder:
+    """The worker's encoder for a vocabulary, compiled once."""
+    key = hashlib.sha256(definition.encode()).hexdigest()
+    if key not in _ENCODERS:
+        _ENCODERS[key] = WordEncoder(definition)
+    return _ENCODERS[key]
 
 
-def word_coder(definition: str) -> WordCoder:
-    """The worker's coder for a vocabulary, compiled once."""
+def arc_labels(definition: str) -> dict[int, str]:
+    """What each id stands for, special tokens included."""
     key = hashlib.sha256(definition.encode()).hexdigest()
-    if key not in _CODERS:
-        _CODERS[key] = WordCoder(definition)
-    return _CODERS[key]
+    if key not in _LABELS:
+        vocabulary = Tokenizer.from_str(definition).get_vocab(with_added_tokens=True)
+        _LABELS[key] = {number: token for token, number in vocabulary.items()}
+    return _LABELS[key]
 
 
 def _definition(spark: SparkSession, tokenizer_file: str):
@@ -173,8 +194,10 @@ def with_token_ids(docs: DataFrame, tokenizer_file: str, text_column: str = "tex
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(word_coder(definition.value).encode)
+        return texts.map(word_encoder(definition.value).encode)
 
+    # Else Spark would encode again for every step that reads the ids.
+    encode = encode.asNondeterministic()
     return docs.withColumn(name, encode(F.coalesce(F.col(f"`{text_column}`"), F.lit(""))))
 
 
@@ -184,7 +207,8 @@ def with_decoded_text(encoded: DataFrame, tokenizer_file: str, ids_column: str =
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(word_coder(definition.value).decode)
+        labels = arc_labels(definition.value)
+        return ids.map(lambda packed: " ".join(map(labels.__getitem__, np.frombuffer(packed, "<u4").tolist())))
 
     return encoded.withColumn(name, decode(F.col(f"`{ids_column}`")))
 
