@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idsift.llm.shared import bound, documents, replace_text, stored, utf8
+from idsift.llm.shared import bound, documents, stored, utf8, with_new_text
 from idsift.session import ship_package
 
 WINDOW_WORDS = 10
@@ -229,8 +229,7 @@ def remove_contamination(docs: DataFrame, items: DataFrame, text_column: str = "
     hit = F.aggregate("spans", F.lit(0), lambda n, span: n + span["end"] - span["start"])
     text = F.col("doc")[text_column]
     kept = found.where(hit <= F.col("n_words") * max_coverage).withColumn("cut", cut(text, "spans"))
-    flat = kept.select("cut", "spans", *[F.col("doc")[c].alias(c) for c in docs.columns])
-    return replace_text(flat.select(F.col("cut"), *docs.columns), text_column, F.col("cut")).drop("cut")
+    return with_new_text(kept, text_column, F.col("cut"))
 
 
 def contamination_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from idsift.llm.shared import WHITE_SPACE, WORD, bound, documents, replace_text, stored
+from idsift.llm.shared import WHITE_SPACE, WORD, bound, documents, stored, with_new_text
 from idsift.session import ship_package
 
 MIN_WORDS = 50
@@ -200,9 +200,8 @@ def text_left(text: Column, deleted: Column) -> Column:
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents without later copies of repeated passages, in their own columns."""
     found = find_repeats(docs, id_column, text_column)
-    left = text_left(F.col("doc")[text_column], F.col("deleted")).alias("_left")
-    flat = found.select(left, *[F.col("doc")[c].alias(c) for c in docs.columns])
-    return replace_text(flat.select("_left", *docs.columns), text_column, F.col("_left")).drop("_left")
+    left = text_left(F.col("doc")[text_column], F.col("deleted")).alias("left")
+    return with_new_text(found.select("doc", left), text_column, F.col("left"))
 
 
 def line_repeats_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Line-first cleaning of documents.
 
 Every line is judged on its own: lines of doubled punctuation marks, navigation
-lines and boilerplate lines are removed.  A document is then rejected when it
-lost too much of its text, when it is too short, or when most of its words
+lines and boilerplate lines are removed, and all others stay, blank ones too.  A
+document is then rejected when it lost too much of its text, when it is too short, or when most of its words
 repeat.  Each document is judged within its own row, so the job has no shuffle.
 
 Null texts have no words and are rejected.  Empty tables give empty results.
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idsift.llm.shared import WHITE_SPACE, bound, documents, replace_text
+from idsift.llm.shared import WHITE_SPACE, bound, documents, with_new_text
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -47,6 +47,10 @@ def line_fails(line: Column) -> Column:
     )
 
 
+def _n_repeated(values: Column) -> Column:
+    return (F.size(values) - F.size(F.array_distinct(values))).cast("long")
+
+
 def _window_hashes(words: Column) -> Column:
     """A hash of every three consecutive words."""
     n = F.size(words)
@@ -87,14 +91,14 @@ def judge(docs: DataFrame, text_column: str = "text") -> DataFrame:
         "doc",
         "text",
         F.array_remove(F.split("text", WHITE_SPACE), "").alias("words"),
-        F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
+        F.split("text", "\n").alias("lines"),
     )
     frame = frame.select(
         "doc",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        bound(F.filter("lines", lambda line: line.rlike(r"[^\x20\x09-\x0D]")), _n_repeated).alias("n_dup_lines"),
         F.length("text").alias("n_text"),
         F.array_join(F.filter("lines", lambda line: ~line_fails(line)), "\n").alias("clean_text"),
         bound(F.col("words"), _window_hashes).alias("windows"),
@@ -114,10 +118,7 @@ def judge(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
 def keep_clean(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """The documents that pass, without their failing lines, in their own columns."""
-    judged = judge(docs, text_column).where("kept").select("doc", "clean_text")
-    names = docs.columns
-    flat = judged.select(F.col("clean_text").alias("_clean"), *[F.col("doc")[c].alias(c) for c in names])
-    return replace_text(flat.select("_clean", *names), text_column, F.col("_clean")).drop("_clean")
+    return with_new_text(judge(docs, text_column).where("kept"), text_column, F.col("clean_text"))
 
 
 def line_quality_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,11 +45,19 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, UPPER, LOWER)
 
 
-def replace_text(docs: DataFrame, text_column: str, text: Column) -> DataFrame:
-    """``docs`` with new texts and, where the column exists, their new ``n_chars``."""
-    lengths = [c for c in docs.columns if c.lower() == "n_chars"]
-    changed = {text_column: text} | {c: F.length(text).cast(docs.schema[c].dataType) for c in lengths}
-    return docs.select([changed[c].alias(c) if c in changed else F.col(f"`{c}`") for c in docs.columns])
+def with_new_text(frame: DataFrame, text_column: str, text: Column) -> DataFrame:
+    """The columns of the struct ``doc`` with a new text and, where the column exists, its new ``n_chars``.
+
+    The fields stay inside their struct until the end, so their names are free."""
+    fields = {}
+    for field in frame.schema["doc"].dataType:
+        value = F.col("doc").getField(field.name)
+        if field.name == text_column:
+            value = text
+        elif field.name.lower() == "n_chars":
+            value = F.length(text).cast(field.dataType)
+        fields[field.name] = value
+    return frame.select([value.alias(name) for name, value in fields.items()])
 
 
 def documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:

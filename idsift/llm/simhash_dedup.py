@@ -182,17 +182,18 @@ def group_near_duplicates(prints: DataFrame, id_column: str = "doc_id", max_dist
 
 def keep_one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                            shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """The documents without near-duplicates: of each group, the one with the smallest id stays.
+    """The documents without near-duplicates: of each group, the row with the smallest id stays.
 
-    Rows that share an id count as versions of one document, of which the first in
-    text order stays.  Rows without an id are kept, since nothing tells them apart."""
+    Rows are told apart by a key of their own, which is stored with them.  Ids may thus
+    repeat or be null: null ones come last, and of equal ones any single row stays."""
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
-    flat = docs.select(row, F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
-    prints = stored(with_fingerprints(flat, "text", shingle_words, "fp").select("id", "fp"), "prints")
-    first = prints.join(group_near_duplicates(prints, "id", max_distance), "fp").where("id = component_id")
-    kept = flat.join(first.select("id").distinct(), "id", "left_semi")
-    single = kept.groupBy("id").agg(F.min_by("doc", F.struct("text", F.xxhash64("doc"))).alias("doc"))
-    return single.select("doc.*").union(flat.where("id is null").select("doc.*"))
+    keyed = stored(docs.select(row, F.monotonically_increasing_id().alias("key")), "keyed-documents")
+    doc = F.col("doc")
+    texts = keyed.select("key", doc.getField(id_column).alias("id"), doc.getField(text_column).alias("text"))
+    prints = stored(with_fingerprints(texts, "text", shingle_words, "fp").select("key", "id", "fp"), "prints")
+    grouped = prints.join(group_near_duplicates(prints, "key", max_distance), "fp")
+    first = grouped.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("first"))
+    return keyed.join(first.select("first.key"), "key", "left_semi").select("doc.*")
 
 
 def near_duplicates_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,6 +45,8 @@ from idsift.session import scratch_path, ship_package
 NULL_ID = -(1 << 63)
 # Texts that a worker splits into words at a time.
 TEXTS_AT_A_TIME = 256
+# Encoded words that an idle worker keeps, at about 250 bytes each.
+REMEMBERED_WORDS = 150_000
 
 
 class TextEncoder:
@@ -59,7 +61,7 @@ class TextEncoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         apart = self._encode(["of", "the", "'s", "2"])
         self.by_word = self._encode(["of the  's\n2"])[0] == b"".join(apart)
-        self.memo = WordMemo(self._encode)
+        self.memo = WordMemo(self._encode, REMEMBERED_WORDS)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
