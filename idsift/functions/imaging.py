@@ -231,6 +231,8 @@ def decode_rgb(data: bytes | None) -> np.ndarray:
             raise UndecodableImage(f"damaged PNG: {exc}") from exc
     if sniff_format(data) is None:
         raise UndecodableImage("unknown format")
+    if sniff_format(data) == "jpeg" and b"\xff\xd9" not in data:  # its end mark
+        raise UndecodableImage("truncated JPEG")
     return _decode_with_pillow(data)
 
 

@@ -69,7 +69,7 @@ def test_a_missing_jpeg_decoder_is_an_error():
     if importlib.util.find_spec("PIL"):
         pytest.skip("Pillow is installed")
     with pytest.raises(imaging.MissingDecoder):
-        imaging.try_decode_rgb(b"\xff\xd8\xff\xe0" + b"\x00" * 20)
+        imaging.try_decode_rgb(b"\xff\xd8\xff\xe0" + b"\x00" * 20 + b"\xff\xd9")
 
 
 def _log(spark, *rows):
