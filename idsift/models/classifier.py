@@ -59,6 +59,17 @@ class ImageClassifier:
         Images go to the graph's first input; its first output holds the logits."""
         return ImageClassifier(model_id, "graph", height, width, tuple(mean), tuple(std), tuple(class_names), graph=graph)
 
+    @staticmethod
+    def from_graph_file(graph: bytes, class_names: Sequence[str], mean: Sequence[float], std: Sequence[float],
+                        model_id: str = "onnx-graph") -> ImageClassifier:
+        """``from_onnx`` with the image size that the graph's first input states.
+
+        Raises ValueError for an unusable graph, or one whose outputs and labels differ in number."""
+        height, width, outputs = graph_shape(graph)
+        if outputs != len(class_names):
+            raise ValueError(f"the graph has {outputs} outputs for {len(class_names)} labels")
+        return ImageClassifier.from_onnx(graph, class_names, height, width, mean, std, model_id)
+
     @property
     def num_classes(self) -> int:
         return len(self.class_names) if self.weight is None else int(self.weight.shape[0])
@@ -148,6 +159,21 @@ class _OnnxRunner:
         return np.concatenate(parts).astype(np.float32)[:len(feed)]
 
 
+def graph_shape(graph: bytes) -> tuple[int, int, int]:
+    """(height, width, outputs) of an ONNX graph that takes N x 3 x height x width images."""
+    try:
+        runner = _OnnxRunner(graph, 0, 0)
+        channels, height, width = runner.item
+        if channels != 3 or height < 1 or width < 1:
+            raise ValueError(f"its first input takes {runner.item}")
+        logits = runner.logits(np.zeros((1, 3 * height * width), np.float32))
+        if logits.ndim != 2:
+            raise ValueError(f"its first output has {logits.ndim} axes")
+    except Exception as error:  # the runtime has an exception for every kind of flaw
+        raise ValueError(f"not a usable image classifier graph: {error}") from error
+    return height, width, logits.shape[1]
+
+
 class LoadedModel:
     """A classifier bound to a backend: preprocessing plus a logits function."""
 
