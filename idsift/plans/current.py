@@ -132,7 +132,7 @@ def merge_log_batch(spark: SparkSession, table_root: str, batch: DataFrame, buck
     touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
     merged = incoming
     if touched and TB.table_exists(spark, state_path):
-        stored = spark.read.parquet(state_path).where(F.col("bucket").isin(touched))
+        stored = spark.read.schema(incoming.schema).parquet(state_path).where(F.col("bucket").isin(touched))
         merged = effective_scorings(stored.unionByName(incoming))
     merged = merged.checkpoint(eager=True)
     writer_opts = {"partitionOverwriteMode": "dynamic"}
@@ -143,7 +143,8 @@ def merge_log_batch(spark: SparkSession, table_root: str, batch: DataFrame, buck
     markers = spark.createDataFrame([(b,) for b in touched], "bucket int")
     current = current.unionByName(markers, allowMissingColumns=True)
     current.write.mode("overwrite").options(**writer_opts).partitionBy("bucket").parquet(current_path)
-    return spark.read.parquet(current_path).where("image_path is not null").select(*CURRENT_COLUMNS)
+    # An empty first batch leaves a folder without files, which has no schema of its own.
+    return spark.read.schema(current.schema).parquet(current_path).where("image_path is not null").select(*CURRENT_COLUMNS)
 
 
 def upsert_current_predictions_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Targets are (image, model) pairs of registered models whose latest effective
 scoring (by scoring time, ties to the larger score_id) failed.  Each target
 is scored again from its file and the result is appended to a retry log as a
-new attempt of that score_id; attempts already present are not appended
-again, so running the job twice adds nothing.
+new attempt of that score_id.  Attempts already present are neither scored nor
+appended again, so a second run has nothing to do.
 """
 
 from __future__ import annotations
@@ -75,7 +75,12 @@ def append_retries(results: DataFrame, retry_log_path: str, run_id: str = "retry
 
 def retry_failed_scorings(spark: SparkSession, log: DataFrame, files: DataFrame, registry: DataFrame,
                           tensors: DataFrame, retry_log_path: str) -> DataFrame:
-    results = rescore(spark, retry_targets(log, registry), files, registry, tensors).checkpoint(eager=True)
+    """Score what failed and has not been retried yet; returns the new results."""
+    targets = retry_targets(log, registry)
+    if TB.table_exists(spark, retry_log_path):
+        done = spark.read.parquet(retry_log_path).select("score_id", (F.col("attempt") - 1).alias("attempt"))
+        targets = targets.join(done, ["score_id", "attempt"], "left_anti")
+    results = rescore(spark, targets, files, registry, tensors).checkpoint(eager=True)
     append_retries(results, retry_log_path)
     return results.select(*RESULT_COLUMNS)
 
