@@ -50,6 +50,8 @@ class ImageClassifier:
     weight: np.ndarray | None = field(repr=False, default=None)
     bias: np.ndarray | None = field(repr=False, default=None)
     graph: bytes | None = field(repr=False, default=None)
+    # Loaded models divide their logits by this, which changes confidences but no predicted class.
+    temperature: float = 1.0
 
     @staticmethod
     def from_onnx(graph: bytes, class_names: Sequence[str], height: int, width: int, mean: Sequence[float],
@@ -106,6 +108,7 @@ class ImageClassifier:
         meta = {
             "model_id": self.model_id, "arch": self.arch, "height": self.height, "width": self.width,
             "mean": list(self.mean), "std": list(self.std), "class_names": list(self.class_names),
+            "temperature": self.temperature,
         }
         arrays = {name: np.asarray(value, np.float32) for name, value in (("weight", self.weight), ("bias", self.bias))
                   if value is not None}
@@ -124,6 +127,7 @@ class ImageClassifier:
             mean=tuple(meta["mean"]), std=tuple(meta["std"]), class_names=tuple(meta["class_names"]),
             weight=z["weight"] if "weight" in z.files else None, bias=z["bias"] if "bias" in z.files else None,
             graph=z["graph"].tobytes() if "graph" in z.files else None,
+            temperature=meta.get("temperature", 1.0),
         )
 
 
@@ -183,7 +187,8 @@ class LoadedModel:
         self._runner = _OnnxRunner(model.onnx_bytes(), model.height, model.width) if backend == "onnx" else None
 
     def logits(self, x: np.ndarray) -> np.ndarray:
-        return self._runner.logits(x) if self._runner else self.model.logits(x)
+        logits = self._runner.logits(x) if self._runner else self.model.logits(x)
+        return logits if self.model.temperature == 1 else logits / np.float32(self.model.temperature)
 
 
 def load(model_bytes: bytes, key: str, backend: str) -> LoadedModel:

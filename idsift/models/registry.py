@@ -1,11 +1,13 @@
 """The model registry: classifiers with their weights in a tensor table, or as ONNX graphs.
 
 A graph is kept in the registry row itself, in the column ``graph``, which registries
-without graphs lack."""
+without graphs lack.  A column ``temperature``, where there is one, holds each model's
+calibration."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -47,8 +49,10 @@ def load_registered_model(registry: DataFrame, tensors: DataFrame, model_id: str
     if not reg:
         raise KeyError(f"model {model_id!r} is not registered")
     r = reg[0]
+    temperature = 1.0 if "temperature" not in r or r["temperature"] is None else r["temperature"]
     if "graph" in r and r["graph"] is not None:
-        return ImageClassifier.from_graph_file(bytes(r["graph"]), r["class_names"], r["mean"], r["std"], model_id)
+        model = ImageClassifier.from_graph_file(bytes(r["graph"]), r["class_names"], r["mean"], r["std"], model_id)
+        return replace(model, temperature=temperature)
     parts = (
         tensors.where(F.col("model_id") == model_id)
         .groupBy("tensor")
@@ -68,5 +72,6 @@ def load_registered_model(registry: DataFrame, tensors: DataFrame, model_id: str
         class_names=tuple(r["class_names"]),
         weight=arrays["weight"],
         bias=arrays.get("bias"),
+        temperature=temperature,
     )
 
