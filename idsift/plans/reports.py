@@ -425,6 +425,38 @@ def accuracy_by_run_from_tables(spark: SparkSession, tables_dir: str) -> DataFra
     return accuracy_by_run(*_tables(spark, tables_dir))
 
 
+ACCURACY_SUMMARY_SQL = LOG_SQL + """
+SELECT CASE grouping(run_id, model_id, day) WHEN 3 THEN 'run' WHEN 5 THEN 'model' WHEN 6 THEN 'day' ELSE 'total' END AS level,
+       run_id, model_id, day, count(*) AS n_scored, count(*) FILTER (WHERE a = p) AS n_correct,
+       100.0 * count(*) FILTER (WHERE a = p) / count(*) AS accuracy
+FROM (SELECT *, scored_at::DATE AS day FROM ok JOIN truth USING (image_path))
+GROUP BY GROUPING SETS ((run_id), (model_id), (day), ())
+HAVING count(*) > 0
+"""
+
+
+def accuracy_summary(log: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Accuracy per run, per model, per UTC day and in total, from one pass over the log.
+
+    ``level`` names what a row stands for; the columns of the other levels are null.
+    Scorings are counted by run, model and day first, so only those counts are repeated for
+    the four levels."""
+    right = (F.col("a") == F.col("predicted_class")).cast("long")
+    day = F.to_date(F.to_utc_timestamp("scored_at", F.current_timezone())).alias("day")
+    counts = judged_scorings(log, manifest).groupBy("run_id", "model_id", day).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(right).alias("right"))
+    keys = [F.col(c) for c in ("run_id", "model_id", "day")]
+    summed = counts.groupingSets([[key] for key in keys] + [[]], *keys).agg(
+        F.grouping_id().alias("absent"), F.sum("n").alias("n_scored"), F.sum("right").alias("n_correct"))
+    level = F.when(F.col("absent") == 3, "run").when(F.col("absent") == 5, "model").when(F.col("absent") == 6, "day").otherwise("total")
+    return summed.where("n_scored > 0").select(
+        level.alias("level"), *keys, "n_scored", "n_correct", (100.0 * F.col("n_correct") / F.col("n_scored")).alias("accuracy"))
+
+
+def accuracy_summary_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accuracy_summary(*_tables(spark, tables_dir))
+
+
 CROSS_ENTROPY_BY_MODEL_SQL = LOG_SQL + """
 SELECT model_id, count(*) AS n,
        avg(list_max(z) + ln(list_sum(list_transform(z, lambda x: exp(x - list_max(z))))) - z[a + 1]) AS mean_loss

@@ -20,6 +20,7 @@ CASES = [
     ("confusion_matrix_full", R.confusion_matrix_full_from_tables, R.CONFUSION_MATRIX_FULL_SQL),
     ("per_class_precision_recall", R.per_class_precision_recall_from_tables, R.PER_CLASS_PRECISION_RECALL_SQL),
     ("accuracy_by_run", R.accuracy_by_run_from_tables, R.ACCURACY_BY_RUN_SQL),
+    ("accuracy_summary", R.accuracy_summary_from_tables, R.ACCURACY_SUMMARY_SQL),
     ("cross_entropy_by_model", R.cross_entropy_by_model_from_tables, R.CROSS_ENTROPY_BY_MODEL_SQL),
     ("confidence_calibration", R.confidence_calibration_from_tables, R.CONFIDENCE_CALIBRATION_SQL),
     ("most_confident_errors", R.most_confident_errors_from_tables, R.MOST_CONFIDENT_ERRORS_SQL),
