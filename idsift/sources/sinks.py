@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -40,6 +41,9 @@ def write_by_class(df: DataFrame, path: str, class_col: str = "class_name") -> N
     """Store rows in one folder per class (a table partitioned by class), so a
     reader of one class scans only its folder.
 
-    Rows are not shuffled by class first: each task writes its own file per
-    class, so a class holding most rows is still written by many tasks."""
-    df.sortWithinPartitions(class_col).write.mode("overwrite").partitionBy(class_col).parquet(path)
+    Rows meet by class, and adaptive execution cuts a large class into several
+    tasks of about ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` each.  A
+    class holding most rows thus has many even files.  A small one has a single file,
+    unless its hash puts it beside a large class; it is then cut along with that."""
+    together = df.hint("rebalance", F.col(class_col))
+    together.sortWithinPartitions(class_col).write.mode("overwrite").partitionBy(class_col).parquet(path)
