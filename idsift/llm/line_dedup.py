@@ -1,7 +1,11 @@
-"""Removal of repeated passages: every run of ``MIN_WORDS`` words that already stands earlier is deleted.
+"""Removal of repeated passages: later copies are deleted.
 
-Passages may start and end anywhere, also inside a line.  They are found through
-windows of ``MIN_WORDS`` words, which cover any longer passage from end to end.
+Runs of whole lines come from the suffix array of ``line_runs`` and count from
+``MIN_RUN_WORDS`` words on, so footers and notices go even if they are short.
+
+Passages of ``MIN_WORDS`` words or more may also start and end inside a line.  The suffix
+array cannot see those ends.  They are found through windows of ``MIN_WORDS`` words, which
+cover any longer passage from end to end.
 
 Each window has a key: the smallest hash among its runs of ``KEY_WORDS`` words.  Equal
 windows have equal keys, and neighbours mostly share theirs, so windows travel as arrays,
@@ -26,7 +30,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from idsift.llm.shared import WHITE_SPACE, WORD, bound, documents, stored, with_new_text
+from idsift.llm.line_runs import later_runs
+from idsift.llm.shared import WHITE_SPACE, WORD, bound, documents, joined_hashes, stored, with_new_text
 from idsift.session import ship_package
 
 MIN_WORDS = 50
@@ -37,14 +42,7 @@ KEY_BITS = 1 << 27
 CHUNK = 500
 
 
-def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Hashes of runs from the hashes of their two parts."""
-    mixed = (left ^ (left >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + right
-    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return mixed ^ (mixed >> np.uint64(32))
-
-
-def _runs(words: np.ndarray, length: int, join=_joined) -> np.ndarray:
+def _runs(words: np.ndarray, length: int, join=joined_hashes) -> np.ndarray:
     """``join`` over every run of ``length`` values: doubled, then two overlapping parts."""
     size = 1
     while 2 * size <= length:
@@ -115,7 +113,7 @@ def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_place = (key[-1], row[-1], first[-1])
         known = seen if last_key == key[0] else seen[:0]
         of = np.repeat(np.arange(len(key)), sizes)
-        marked = _joined(key.view(np.uint64)[of], windows)
+        marked = joined_hashes(key.view(np.uint64)[of], windows)
         together = np.concatenate([known, marked])
         original = np.unique(together, return_index=True)[1]
         copy = np.ones(len(together), bool)
@@ -170,8 +168,14 @@ def find_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     ``end`` is the place after the last word.  Rows that share both id and text count as one place and are changed alike."""
     text = F.col(f"`{text_column}`")
     id_, row = F.col(f"`{id_column}`").alias("id"), F.xxhash64(f"`{id_column}`", text).alias("row")
-    words = F.transform(F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), ""), lambda w: F.xxhash64(w))
-    copies = stored(later_copies(docs.select(id_, row, words.alias("words"))), "passage-copies")
+
+    def hashes(part: Column) -> Column:
+        return F.transform(F.array_remove(F.split(part, WHITE_SPACE), ""), lambda w: F.xxhash64(w))
+
+    full = F.coalesce(text, F.lit(""))
+    lines = docs.select(id_, row, F.transform(F.split(full, "\n"), hashes).alias("lines"))
+    windows = later_copies(docs.select(id_, row, hashes(full).alias("words")))
+    copies = stored(later_runs(lines).union(windows), "passage-copies")
     # Stretches that touch or overlap become one.
     ordered = Window.partitionBy("row").orderBy("first", "end")
     before = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,3 +65,10 @@ def documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """The ``documents`` table, read with only the columns named."""
     table = spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
     return table.select(*columns) if columns else table
+
+
+def joined_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Hashes of runs from the hashes of their two parts."""
+    mixed = (left ^ (left >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + right
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return mixed ^ (mixed >> np.uint64(32))

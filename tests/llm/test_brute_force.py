@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from idsift.llm import decontamination, line_quality, secret_scan, simhash_dedup, source_mixing, token_files, url_filter
+from idsift.llm import decontamination, line_dedup, line_quality, line_runs, secret_scan, simhash_dedup, source_mixing, token_files, url_filter
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -147,3 +147,37 @@ def test_url_rules_match_a_plain_search(spark):
         longest = max(fits, key=lambda rule: len(rule[0]), default=None)
         assert (row.rule.site if row.rule else None) == (longest and longest[0])
         assert row.verdict == longest[1] if longest else row.verdict in ("allow", "block")
+
+
+def test_repeated_lines_match_a_plain_search(spark):
+    """Later copies of runs of lines with 20 words or more go; shorter ones stay."""
+    rng = random.Random(5)
+    lines = [" ".join(f"{name}{i}" for i in range(n)) for name, n in zip("abcdefgh", (1, 2, 3, 5, 8, 13, 19, 25))] + ["", " \t"]
+    texts = {i: [rng.choice(lines) if rng.random() < 0.85 else f"only {i} {rng.random()}" for _ in range(rng.randrange(25))] for i in range(60)}
+    texts |= {60: texts[7], 61: ["a0"] * 45, 62: []}
+    seen, expected = set(), {}
+    for i, text in sorted(texts.items()):
+        full, gone = [line.split() for line in text if line.strip()], set()
+        starts = np.cumsum([0] + [len(line) for line in full])
+        for a in range(len(full)):
+            for b in range(a + 1, len(full) + 1):
+                if starts[b] - starts[a] >= line_runs.MIN_RUN_WORDS:
+                    run = tuple(map(tuple, full[a:b]))
+                    if run in seen:
+                        gone |= set(range(starts[a], starts[b]))
+                    seen.add(run)
+        expected[i] = gone
+    hashed = F.transform(F.split("text", "\n"), lambda line: F.transform(F.array_remove(F.split(line, r"[ \t]+"), ""), lambda w: F.xxhash64(w)))
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in texts.items()], "id long, text string")
+    got = {i: set() for i in texts}
+    for r in line_runs.later_runs(docs.select("id", F.col("id").alias("row"), hashed.alias("lines"))).collect():
+        got[r.row] |= set(range(r.first, r.end))
+    assert got == expected and any(expected.values())
+
+
+def test_a_short_footer_stays_once(spark):
+    footer = "\n".join(" ".join(f"notice{k}x{i}" for i in range(15)) for k in range(3))
+    docs = spark.createDataFrame([(i, f"text {i}\n\n{footer}") for i in range(50)], "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in line_dedup.without_repeats(docs).collect()}
+    assert kept.pop(0) == f"text 0\n\n{footer}"
+    assert {i: t.strip() for i, t in kept.items()} == {i: f"text {i}" for i in range(1, 50)}
