@@ -58,7 +58,7 @@ def ingest_score_log_job(log: DataFrame, quarantine_path: str) -> DataFrame:
     """Batch ingest: write rows whose status is not ok to a quarantine table and
     return the one-row-per-score_id result."""
     result = ingest_score_log(log)
-    result.where(F.col("status") != "ok").write.mode("overwrite").parquet(quarantine_path)
+    result.where(F.col("status") != "ok").write.parquet(quarantine_path)
     return result
 
 

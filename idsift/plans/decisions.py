@@ -168,5 +168,5 @@ def calibrate_models_from_tables(spark: SparkSession, tables_dir: str, registry_
     """Calibrate every model in the log and store the registry with the temperatures."""
     found = calibrate_models(TB.score_log(spark, tables_dir), TB.image_manifest(spark, tables_dir))
     stored = with_temperatures(TB.model_registry(spark, tables_dir), found)
-    stored.write.mode("overwrite").parquet(registry_path or scratch_path(spark, "calibrated-registry"))
+    stored.write.parquet(registry_path or scratch_path(spark, "calibrated-registry"))
     return found

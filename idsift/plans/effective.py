@@ -126,7 +126,7 @@ def write_bucketed_log(log: DataFrame, name: str, path: str, buckets: int) -> Da
     day of reports over a large log pays for one shuffle (this write) instead
     of one per report.  Choose ``buckets`` so a bucket holds a few hundred MB."""
     (
-        log.write.mode("overwrite")
+        log.write
         .option("path", path)
         .bucketBy(buckets, "score_id")
         .sortBy("score_id", "attempt")

@@ -282,7 +282,7 @@ def clean_manifest(manifest: DataFrame, problems: DataFrame) -> DataFrame:
 
 
 def write_quarantine(problems: DataFrame, path: str) -> None:
-    problems.write.mode("overwrite").parquet(path)
+    problems.write.parquet(path)
 
 
 # ---------------------------------------------------------------- training labels

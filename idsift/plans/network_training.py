@@ -150,7 +150,7 @@ def train_network_head_from_tables(spark: SparkSession, tables_dir: str, arch: s
     meta = {"arch": np.frombuffer(arch.encode(), np.uint8),
             "class_names": np.frombuffer("\n".join(names).encode(), np.uint8)}
     blob = cnn.to_bytes({**fitted, **meta})
-    spark.createDataFrame([(arch, bytearray(blob))], "arch string, model binary").write.mode("overwrite").parquet(
+    spark.createDataFrame([(arch, bytearray(blob))], "arch string, model binary").write.parquet(
         model_path or scratch_path(spark, "network-head"))
     return spark.createDataFrame(history, "epoch int, rows bigint, loss double, accuracy double")
 

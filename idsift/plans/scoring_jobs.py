@@ -129,6 +129,25 @@ def score_with_backend_from_tables(spark: SparkSession, tables_dir: str, backend
     )
 
 
+def score_clean_manifest(manifest: DataFrame, files: DataFrame, handle: SC.ModelHandle, quarantine_path: str,
+                         backend: str = "pytorch", root: str = TB.SERVING_ROOT) -> DataFrame:
+    """Check the manifest, set its failing rows aside in a new quarantine table, and score the others.
+
+    One row per clean manifest row whose image decodes, as ``score_with_backend`` gives them."""
+    C.check_backend(backend)
+    M.write_quarantine(M.manifest_problems(manifest, files, root), quarantine_path)
+    problems = manifest.sparkSession.read.parquet(quarantine_path)
+    return score_with_backend(M.clean_manifest(manifest, problems), files, handle, backend, root)
+
+
+def score_clean_manifest_from_tables(spark: SparkSession, tables_dir: str, backend: str = "pytorch",
+                                     quarantine_path: str | None = None) -> DataFrame:
+    return score_clean_manifest(
+        read_manifest_table(spark, tables_dir), TB.id_images(spark, tables_dir), model_handle(spark, tables_dir),
+        quarantine_path or scratch_path(spark, "manifest-quarantine"), backend,
+    )
+
+
 def backend_agreement(files: DataFrame, handle: SC.ModelHandle) -> DataFrame:
     """Score each decodable serving image on both backends in one pass and
     report the largest probability difference and whether the classes agree."""

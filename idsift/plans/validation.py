@@ -90,7 +90,7 @@ def cross_validate(images: DataFrame, template: ImageClassifier, epochs: int = 5
     each.groupBy(F.col("model").alias("fold"), F.when(F.col("model") == F.col("fold"), "unseen").otherwise("training").alias("images")).agg(
         F.count(F.lit(1)).alias("n"), (100 * F.avg((S.argmax("probs") == F.col("label")).cast("int"))).alias("accuracy"),
         F.avg(-F.ln(F.greatest(F.get("probs", F.col("label")), F.lit(1e-300)))).alias("mean_loss"),
-    ).write.mode("overwrite").parquet(report_path or scratch_path(spark, "fold-report"))
+    ).write.parquet(report_path or scratch_path(spark, "fold-report"))
     own = F.get("models", F.col("fold") - 1)
     return scored.select("image_id", "class_name", F.col("label").alias("actual_class_id"), "fold",
                          S.argmax(own).alias("predicted_class"), own.alias("probs"))

@@ -65,4 +65,4 @@ def read_manifest_csv(spark: SparkSession, path: str, schema: T.StructType | Non
 def write_manifest_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """A headed CSV (one file when ``single_file``, for small manifests); fields
     with commas or quotes are quoted and quotes doubled."""
-    (df.repartition(1) if single_file else df).write.mode("overwrite").options(**_OPTIONS).option("quoteAll", "false").csv(path)
+    (df.repartition(1) if single_file else df).write.options(**_OPTIONS).option("quoteAll", "false").csv(path)

@@ -46,4 +46,4 @@ def write_by_class(df: DataFrame, path: str, class_col: str = "class_name") -> N
     class holding most rows thus has many even files.  A small one has a single file,
     unless its hash puts it beside a large class; it is then cut along with that."""
     together = df.hint("rebalance", F.col(class_col))
-    together.sortWithinPartitions(class_col).write.mode("overwrite").partitionBy(class_col).parquet(path)
+    together.sortWithinPartitions(class_col).write.partitionBy(class_col).parquet(path)
