@@ -40,6 +40,8 @@ BINARY_FILE_SCHEMA = T.StructType(
 
 OUTPUT_COLUMNS = ["image_path", "status", "pred_class_id", "pred_class_confidence", "class_0_prob", "class_1_prob",
                   "class_2_prob", "actual_class_id"]
+OUTPUT_SCHEMA = ("image_path string, status string, pred_class_id int, pred_class_confidence double, class_0_prob double, "
+                 "class_1_prob double, class_2_prob double, actual_class_id int")
 
 
 def landing_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -52,13 +54,11 @@ def landing_folder_stream(spark: SparkSession, folder: str, max_files_per_trigge
 
 def listing_stream(spark: SparkSession, path: str, glob: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Appended file-listing rows stored as parquet files."""
+    """Appended file-listing rows stored as parquet files under ``path``, or in the tables there that fit ``glob``."""
     reader = spark.readStream.schema(LISTING_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(TB.stream_path(path, glob) if glob else path)
 
 
 def score_landed(batch: DataFrame, handle: SC.ModelHandle, truth: DataFrame, root_uri: str = M.SERVING_URI,
@@ -101,6 +101,8 @@ def score_landing_stream(stream: DataFrame, handle: SC.ModelHandle, manifest: Da
 
 
 def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
+    if not TB.table_exists(spark, table_path):
+        return spark.createDataFrame([], OUTPUT_SCHEMA)
     return spark.read.parquet(table_path).select(*OUTPUT_COLUMNS)
 
 

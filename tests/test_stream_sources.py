@@ -6,7 +6,7 @@ import pytest
 
 from idsift.plans import current
 from idsift.sources import tables as TB
-from idsift.streaming import log_streams
+from idsift.streaming import landing, log_streams
 
 
 @pytest.fixture(scope="module")
@@ -35,3 +35,12 @@ def test_log_in_a_folder_of_files_streams_like_one_file(spark, one_file, scratch
 def test_empty_log_gives_an_empty_table(spark, one_file, scratch):
     folder = stored_again(spark, one_file, f"{scratch}/tables", ["score_log"], False)
     assert log_streams.ingest_score_log_stream_from_tables(spark, folder).collect() == []
+
+
+def test_listing_in_a_folder_of_files_is_scored_like_one_file(spark, one_file, scratch):
+    names = ["id_images", "image_manifest", "model_registry", "model_tensors"]
+    folder = stored_again(spark, one_file, f"{scratch}/tables", names, True)
+    columns = ["image_path", "status", "pred_class_id", "actual_class_id"]
+    found, expected = (landing.stream_score_landing_images_from_tables(spark, tables).select(columns).collect()
+                       for tables in (folder, one_file))
+    assert sorted(found, key=str) == sorted(expected, key=str) != []
