@@ -33,3 +33,10 @@ def test_results_leave_in_parts_of_a_few_megabytes(monkeypatch):
     values = [value for part in sent for value in part]
     assert [None if not v.is_valid else (len(v), v[0].as_py()) for v in values] == [
         None if i % 7 == 0 else (49152, i) for i in range(300)]
+
+
+def test_augmenting_at_once_equals_its_steps(small_images):
+    flipped = I.random_flip(small_images, 3).drop("flipped")
+    turned = I.random_rotate(flipped, 3).drop("angle")
+    steps = I.normalize_tensor(I.to_tensor(I.color_jitter(turned, 3)), (0.5,) * 3, (0.5,) * 3)
+    assert sorted(I.augment_images(small_images, 3).collect()) == sorted(steps.collect())
