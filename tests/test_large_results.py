@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import types as T
 
+from idsift.models import cnn
 from idsift.operators import images as I
-from idsift.operators import row_results
+from idsift.operators import networks, row_results
 
 SCHEMA = "path string, height int, width int, data binary"
 
@@ -40,3 +41,12 @@ def test_augmenting_at_once_equals_its_steps(small_images):
     turned = I.random_rotate(flipped, 3).drop("angle")
     steps = I.normalize_tensor(I.to_tensor(I.color_jitter(turned, 3)), (0.5,) * 3, (0.5,) * 3)
     assert sorted(I.augment_images(small_images, 3).collect()) == sorted(steps.collect())
+
+
+def test_logits_match_the_network_whatever_the_batches(spark):
+    tensors = np.random.default_rng(5).random((11, 768), np.float32)
+    frame = spark.createDataFrame([(str(i), t.tolist()) for i, t in enumerate(tensors)], "path string, tensor array<float>")
+    weights = cnn.seeded_weights("cnn4", input_size=16)
+    found = networks.network_logits(frame.coalesce(1), networks.NetworkHandle(spark, "cnn4", weights), size=16).collect()
+    expected = cnn.ConvNet("cnn4", weights).logits(tensors, 16)
+    assert np.allclose([r.logits for r in sorted(found, key=lambda r: int(r.path))], expected, atol=1e-4)
