@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from idsift.functions import imaging
 from idsift.models import cnn
 from idsift.operators.networks import NetworkHandle
+from idsift.operators.row_results import row_udf
 from idsift.operators.scoring import spread
 from idsift.plans.training import _labelled_training_rows, rows_per_task, sum_vectors
 from idsift.session import checkpoint_root, scratch_path, ship_package
@@ -30,29 +31,19 @@ HEAD_NAMES = ("fc1.weight", "fc1.bias", "fc2.weight", "fc2.bias")
 
 
 def trunk_features(rows: DataFrame, handle: NetworkHandle, size: int = 128, mean=imaging.IMAGENET_MEAN,
-                   std=imaging.IMAGENET_STD, chunk: int = 4) -> DataFrame:
+                   std=imaging.IMAGENET_STD) -> DataFrame:
     """(image_id, label, x) with x the flattened convolution output of each
     decodable image, materialised so epochs never decode or convolve again."""
     checkpoint_root(rows.sparkSession)
     ship_package(rows.sparkSession)
 
-    @F.pandas_udf(T.ArrayType(T.FloatType()))
-    def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        net = handle.load()
-        for content in batches:
-            out: list = [None] * len(content)
-            idx, xs = [], []
-            for i, data in enumerate(content):
-                img = imaging.try_decode_rgb(None if data is None else bytes(data))
-                if img is not None:
-                    t = imaging.to_chw(imaging.resize_bilinear(img, size, size))
-                    idx.append(i)
-                    xs.append(imaging.normalize_chw(t, 3, mean, std))
-            for start in range(0, len(xs), chunk):
-                f = net.trunk(np.stack(xs[start:start + chunk]), size)
-                for j, row in enumerate(f):
-                    out[idx[start + j]] = row
-            yield pd.Series(out)
+    @row_udf(T.ArrayType(T.FloatType()))
+    def features(content: bytes | None) -> np.ndarray | None:
+        img = imaging.try_decode_rgb(content)
+        if img is None:
+            return None
+        t = imaging.normalize_chw(imaging.to_chw(imaging.resize_bilinear(img, size, size)), 3, mean, std)
+        return handle.load().trunk(t, size)[0]
 
     f = spread(rows).select("image_id", F.col("class_id").alias("label"),
                             features.asNondeterministic()("content").alias("x"))
@@ -110,7 +101,7 @@ def head_pass(features: DataFrame, flat: np.ndarray, layout) -> tuple[int, float
     bc = spark.sparkContext.broadcast(flat)
     partial = features.select("label", "x").mapInPandas(_head_stats(bc, layout), _STATS_TYPE)
     total = sum_vectors(partial, "v", len(flat) + 3)
-    bc.unpersist()
+    bc.destroy()  # unpersisting would leave every epoch's weights with the driver
     return int(total[-3]), float(total[-2]), int(total[-1]), total[:-3]
 
 
