@@ -18,7 +18,7 @@ ROWS_AT_ONCE = 64
 def _size(value) -> int:
     if isinstance(value, dict):
         return sum(map(_size, value.values()))
-    return value.nbytes if isinstance(value, np.ndarray) else len(value) if isinstance(value, bytes) else 8
+    return value.nbytes if isinstance(value, np.ndarray) else len(value) if isinstance(value, bytes | str) else 8
 
 
 def _column(values: list, kind: pa.DataType) -> pa.Array:
@@ -53,6 +53,7 @@ def row_udf(returns: T.DataType) -> Callable:
                             waiting, size = [], 0
                 if waiting:
                     yield _column(waiting, kind)
+                del batch, columns, waiting  # before the next batch comes, which may be as large
 
         return F.arrow_udf(run, returns)
 

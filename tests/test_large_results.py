@@ -36,6 +36,20 @@ def test_results_leave_in_parts_of_a_few_megabytes(monkeypatch):
         None if i % 7 == 0 else (49152, i) for i in range(300)]
 
 
+def test_a_batch_is_dropped_before_the_next_one_comes(monkeypatch):
+    monkeypatch.setattr(row_results.F, "arrow_udf", lambda run, returns: run)
+    run, held = row_results.row_udf(T.BinaryType())(lambda data: data[:1]), []
+
+    def batches():
+        for _ in range(4):
+            held.append(pa.total_allocated_bytes())
+            yield (pa.array([bytes(1 << 20)] * 20),)
+
+    start = pa.total_allocated_bytes()
+    assert sum(len(part) for part in run(batches())) == 80
+    assert max(held) - start < 10 << 20
+
+
 def test_augmenting_at_once_equals_its_steps(small_images):
     flipped = I.random_flip(small_images, 3).drop("flipped")
     turned = I.random_rotate(flipped, 3).drop("angle")
