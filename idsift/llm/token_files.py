@@ -40,13 +40,17 @@ from tokenizers import Tokenizer
 
 from idsift.llm.shared import documents
 from idsift.llm.word_memo import WordMemo
+from idsift.llm.word_parts import PartedWords
 from idsift.session import scratch_path, ship_package
 
 NULL_ID = -(1 << 63)
 # Texts that a worker splits into words at a time.
 TEXTS_AT_A_TIME = 256
-# Encoded words that an idle worker keeps, at about 250 bytes each.
+# Encoded words that an idle worker keeps, and as many parts of words, at about 200 bytes each.
 REMEMBERED_WORDS = 150_000
+# Stands between words that are encoded together, so many at a time.
+MARK = "\x01"
+WORDS_AT_A_TIME = 20
 
 
 class TextEncoder:
@@ -61,12 +65,26 @@ class TextEncoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         apart = self._encode(["of", "the", "'s", "2"])
         self.by_word = self._encode(["of the  's\n2"])[0] == b"".join(apart)
-        self.memo = WordMemo(self._encode, REMEMBERED_WORDS)
+        self.mark = self._encode([MARK])[0]
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.memo = WordMemo(PartedWords(self._encode_together, special, REMEMBERED_WORDS), REMEMBERED_WORDS)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.dtype).tobytes() for e in found]
 
+    def _encode_together(self, words: list[str]) -> list[bytes]:
+        """The ids of every word.  One text of many words takes the library less time than many texts."""
+        groups = [words[at : at + WORDS_AT_A_TIME] for at in range(0, len(words), WORDS_AT_A_TIME)]
+        found, size = [], self.dtype.itemsize
+        for group, data in zip(groups, self._encode([f" {MARK} ".join([*group, ""]) for group in groups])):
+            ends = (np.flatnonzero(np.frombuffer(data, self.dtype) == np.frombuffer(self.mark, self.dtype)[0]) * size).tolist()
+            if len(ends) == len(group):
+                found += [data[start:end] for start, end in zip([0, *(end + size for end in ends)], ends)]
+            else:  # a word holds the mark, or the vocabulary has no id of its own for it
+                found += self._encode(group)
+        return found
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self._encode(texts)
