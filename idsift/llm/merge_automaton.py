@@ -22,7 +22,6 @@ empty results.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 import re
@@ -31,17 +30,19 @@ from collections.abc import Sequence
 from string import ascii_lowercase
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from idsift.llm.shared import documents
 from idsift.llm.word_memo import WordMemo
+from idsift.llm.word_parts import PartedWords
+from idsift.operators.row_results import row_udf
 from idsift.session import ship_package
 
-# Encoded words that a worker remembers.
-REMEMBERED_WORDS = 200_000
+# Encoded words that a worker remembers, and as many parts of words.
+REMEMBERED_WORDS = 150_000
 
 
 class MergeAutomaton:
@@ -72,21 +73,35 @@ class MergeAutomaton:
                 barred[left] |= (2 << place[right]) - (1 << free[right])
             free[token], free[left] = free[left], free[left] + size[token]
             place[token] = free[left] - 1
-        rows: dict[int, bytes] = {}
+        del free, size
         width = len(ids) // 8 + 1
         self.start = bytes(width)
+        rows = self._rows({token: barred.pop(token) for token in made + symbols if token in reached}, width)
         self.arcs: dict = {}
         for token, number in ids.items():
             if token not in reached:
                 continue
             last = bool(end) and token.endswith(end)
-            state = self.start if last else rows.setdefault(barred[token], barred[token].to_bytes(width, "little"))
+            state = self.start if last else rows[token]
             *before, symbol = self.symbols(token.removesuffix(end), last)
             node = self.arcs
             for earlier in before:
                 node = node.setdefault(earlier, [{}, None])[0]
             node.setdefault(symbol, [{}, None])[1] = (number, state, place[token] >> 3, 1 << (place[token] & 7))
 
+    @staticmethod
+    def _rows(barred: dict[str, int], width: int) -> dict[str, bytes]:
+        """Every token's bits as bytes.  Equal ones are one object, and the numbers go as their bytes come."""
+        alike: dict[int, list[str]] = {}
+        while barred:
+            token, bits = barred.popitem()
+            alike.setdefault(bits, []).append(token)
+        rows = {}
+        while alike:
+            bits, tokens = alike.popitem()
+            rows |= dict.fromkeys(tokens, bits.to_bytes(width, "little"))
+        return rows
+
     def symbols(self, word: str, ended: bool = True) -> list[str]:
         return [*word[:-1], word[-1] + self.end] if word and ended else list(word)
 
@@ -96,24 +111,28 @@ class MergeAutomaton:
         At each position the longest token that may follow is tried first.  Every beginning
         of the word has one path, so a position that led nowhere is never tried again."""
         symbols = self.symbols(word)
-        path: list[int] = []
-        tried, open_ = set(), [(0, 0, 0, self.start)]  # tokens before, the last one's id, position, state
+        n, arcs, tried = len(symbols), self.arcs, set()
+        open_ = [((), 0, self.start)]  # the path so far as (path before, id), position, state
         while open_:
-            n_before, number, begin, state = open_.pop()
-            path[n_before:] = [number]
-            if begin == len(symbols):
+            path, begin, state = open_.pop()
+            if begin == n:
                 break
             if begin in tried:
                 continue
             tried.add(begin)
-            node = self.arcs
-            for at in range(begin, len(symbols)):
-                if symbols[at] not in node:
-                    break
-                node, arc = node[symbols[at]]
-                if arc and not state[arc[2]] & arc[3]:
-                    open_.append((n_before + 1, arc[0], at + 1, arc[1]))
-        return path[1:]
+            node, at = arcs, begin
+            while at < n and (step := node.get(symbols[at])):
+                node, arc = step
+                at += 1
+                if arc:
+                    number, following, byte, bit = arc
+                    if not state[byte] & bit:
+                        open_.append(((path, number), at, following))
+        ids = []
+        while path:
+            path, number = path
+            ids.append(number)
+        return ids[::-1]
 
 
 class WordEncoder:
@@ -130,7 +149,7 @@ class WordEncoder:
         self.automaton = MergeAutomaton(model["vocab"], merges, model["end_of_word_suffix"] or "")
         self.special = {token.content: number for number, token in rules.get_added_tokens_decoder().items()}
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.memo = WordMemo(self._encode_words, REMEMBERED_WORDS)
+        self.memo = WordMemo(PartedWords(self._encode_words, self.special, REMEMBERED_WORDS), REMEMBERED_WORDS)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         joined = " ".join(words)
@@ -167,19 +186,17 @@ _LABELS: dict[str, dict[int, str]] = {}
 
 def word_encoder(definition: str) -> WordEncoder:
     """The worker's encoder for a vocabulary, compiled once."""
-    key = hashlib.sha256(definition.encode()).hexdigest()
-    if key not in _ENCODERS:
-        _ENCODERS[key] = WordEncoder(definition)
-    return _ENCODERS[key]
+    if definition not in _ENCODERS:
+        _ENCODERS[definition] = WordEncoder(definition)
+    return _ENCODERS[definition]
 
 
 def arc_labels(definition: str) -> dict[int, str]:
     """What each id stands for, special tokens included."""
-    key = hashlib.sha256(definition.encode()).hexdigest()
-    if key not in _LABELS:
+    if definition not in _LABELS:
         vocabulary = Tokenizer.from_str(definition).get_vocab(with_added_tokens=True)
-        _LABELS[key] = {number: token for token, number in vocabulary.items()}
-    return _LABELS[key]
+        _LABELS[definition] = {number: token for token, number in vocabulary.items()}
+    return _LABELS[definition]
 
 
 def _definition(spark: SparkSession, tokenizer_file: str):
@@ -192,9 +209,9 @@ def with_token_ids(docs: DataFrame, tokenizer_file: str, text_column: str = "tex
     """Add every whole text's ids, packed as unsigned 32-bit little-endian integers."""
     definition = _definition(docs.sparkSession, tokenizer_file)
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(word_encoder(definition.value).encode)
+    @row_udf(T.BinaryType())
+    def encode(text: str) -> bytes:
+        return word_encoder(definition.value).encode(text)
 
     # Else Spark would encode again for every step that reads the ids.
     encode = encode.asNondeterministic()
@@ -205,10 +222,9 @@ def with_decoded_text(encoded: DataFrame, tokenizer_file: str, ids_column: str =
     """Add the tokens' labels, parted by spaces, which is how a vocabulary without a decoder joins them."""
     definition = _definition(encoded.sparkSession, tokenizer_file)
 
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
-        labels = arc_labels(definition.value)
-        return ids.map(lambda packed: " ".join(map(labels.__getitem__, np.frombuffer(packed, "<u4").tolist())))
+    @row_udf(T.StringType())
+    def decode(ids: bytes) -> str:
+        return " ".join(map(arc_labels(definition.value).__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
     return encoded.withColumn(name, decode(F.col(f"`{ids_column}`")))
 
