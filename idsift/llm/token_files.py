@@ -25,6 +25,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -32,45 +33,74 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from idsift.llm.shared import documents
 from idsift.llm.word_memo import WordMemo
-from idsift.llm.word_parts import PartedWords
+from idsift.llm.word_parts import LETTERS, LOWER, SpacedParts
 from idsift.session import scratch_path, ship_package
 
 NULL_ID = -(1 << 63)
 # Texts that a worker splits into words at a time.
-TEXTS_AT_A_TIME = 256
-# Encoded words that an idle worker keeps, and as many parts of words, at about 200 bytes each.
-REMEMBERED_WORDS = 150_000
+TEXTS_AT_A_TIME = 1024
+# Encoded parts of words that an idle worker keeps, at about 200 bytes each.
+REMEMBERED_PARTS = 200_000
 # Stands between words that are encoded together, so many at a time.
 MARK = "\x01"
 WORDS_AT_A_TIME = 20
+LETTERS_AT_A_TIME = 80
 
 
 class TextEncoder:
-    """Encodes whole texts with a ``tokenizers`` vocabulary, each distinct word once.
+    """Encodes whole texts with a ``tokenizers`` vocabulary, each distinct part of a word once.
 
     Where the vocabulary drops white space, a text's ids are those of its words one
-    after another, and words are remembered.  Other vocabularies encode whole texts."""
+    after another, and their parts are remembered.  Other vocabularies encode whole texts."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.only_letters = re.compile(f"[{LOWER} ]+").fullmatch
+        self.plain, self.symbols = None, {}
         apart = self._encode(["of", "the", "'s", "2"])
         self.by_word = self._encode(["of the  's\n2"])[0] == b"".join(apart)
         self.mark = self._encode([MARK])[0]
         special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.memo = WordMemo(PartedWords(self._encode_together, special, REMEMBERED_WORDS), REMEMBERED_WORDS)
+        self.spaced = SpacedParts(self._encode, special)
+        self.memo = WordMemo(self._encode_parts, REMEMBERED_PARTS)
+        end = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        if end and self.by_word and not any(map(self.only_letters, special)):
+            self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.ends_word[[number for token, number in vocabulary.items() if token.endswith(end)]] = True
+            self._skip_rules()
+
+    def _skip_rules(self) -> None:
+        """Merge lower-case letters at once if the vocabulary's rules only put a symbol in the place of each."""
+        normalizer, rules = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+
+        def split(text: str) -> list[str]:
+            text = normalizer.normalize_str(text) if normalizer else text
+            return [piece for piece, _ in rules.pre_tokenize_str(text)] if rules else [text]
+
+        letters = "".join(filter(self.only_letters, LETTERS))
+        symbols = {ord(letter): "".join(split(letter)) for letter in letters}
+        if split(letters) == [letters.translate(symbols)]:
+            self.symbols, self.plain = symbols, Tokenizer(self.tokenizer.model)
+            self.plain.pre_tokenizer = WhitespaceSplit()
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        tokenizer = self.tokenizer
+        if self.plain and all(map(self.only_letters, texts)):
+            tokenizer, texts = self.plain, [text.translate(self.symbols) for text in texts]
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.dtype).tobytes() for e in found]
 
     def _encode_together(self, words: list[str]) -> list[bytes]:
@@ -85,12 +115,43 @@ class TextEncoder:
                 found += self._encode(group)
         return found
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """The ids of words of lower-case letters, which need no mark: each ends with the one token that ends a word."""
+        data = b"".join(self._encode([" ".join(words[at : at + LETTERS_AT_A_TIME]) for at in range(0, len(words), LETTERS_AT_A_TIME)]))
+        ends = ((np.flatnonzero(self.ends_word[np.frombuffer(data, self.dtype)]) + 1) * self.dtype.itemsize).tolist()
+        if len(ends) != len(words):  # the vocabulary lacks a letter
+            return self._encode(words)
+        return [data[start:end] for start, end in zip([0, *ends], ends)]
+
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        letters = [part for part in parts if part and self.only_letters(part)] if self.plain else []
+        ids = dict(zip(letters, self._encode_letters(letters)))
+        others = [part for part in parts if part not in ids]
+        ids.update(zip(others, self._encode_together(others)))
+        return [ids[part] for part in parts]
+
+    def encode_column(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, and where each text starts and, last, where they end."""
         if not self.by_word:
-            return self._encode(texts)
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        ids = self.memo.values_of(set().union(*split))
-        return [b"".join(map(ids.__getitem__, words)) for words in split]
+            found = self._encode(texts.to_pylist())
+            sizes = np.array([len(one) for one in found], np.int64) // self.dtype.itemsize
+            return np.frombuffer(b"".join(found), self.dtype), np.append(0, np.cumsum(sizes))
+        split = pc.split_pattern(pa.array([self.spaced(text) for text in texts.to_pylist()], pa.large_string()), " ")
+        parts = pc.dictionary_encode(split.flatten())
+        distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = self.memo.values_of(set(distinct))
+        found = [ids[part] for part in distinct]
+        sizes = np.array([len(one) for one in found], np.int64) // self.dtype.itemsize
+        # Every part of the texts takes its ids from where the distinct parts have them.
+        at = parts.indices.to_numpy()
+        taken = sizes[at]
+        starts = np.append(0, np.cumsum(taken))
+        source = np.repeat((np.cumsum(sizes) - sizes)[at] - starts[:-1], taken) + np.arange(starts[-1])
+        return np.frombuffer(b"".join(found), self.dtype)[source], starts[split.offsets.to_numpy()]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        ids, edges = self.encode_column(pa.array(texts, pa.string()))
+        return [ids[start:end].tobytes() for start, end in zip(edges, edges[1:])]
 
 
 _ENCODERS: dict[str, TextEncoder] = {}
@@ -114,22 +175,20 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root)
 
-    def write_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(definition.value)
-        end = np.array([end_id], encoder.dtype).tobytes()
         number = TaskContext.get().partitionId()
         part = f"part-{number:06d}-{uuid.uuid4().hex[:12]}"
         out, path = fs.FileSystem.from_uri(folder)
         lengths, ids = [np.zeros(1, np.uint64)], []
         with out.open_output_stream(f"{path}/{part}.ids") as file:
             for batch in batches:
-                ids.append(batch["id"].to_numpy(np.int64))
+                ids.append(np.array(batch.column("id"), np.int64))
                 for at in range(0, len(batch), TEXTS_AT_A_TIME):
-                    encoded = encoder.encode(batch["text"].iloc[at : at + TEXTS_AT_A_TIME].tolist())
-                    for one in encoded:
-                        file.write(one)
-                        file.write(end)
-                    lengths.append(np.array([len(one) for one in encoded], np.uint64) // encoder.dtype.itemsize + 1)
+                    encoded, edges = encoder.encode_column(batch.column("text").slice(at, TEXTS_AT_A_TIME))
+                    file.write(np.insert(encoded, edges[1:], end_id).tobytes())
+                    lengths.append((np.diff(edges) + 1).astype(np.uint64))
+                del batch  # before the next one comes
         if not ids:
             out.delete_file(f"{path}/{part}.ids")
             return
@@ -137,14 +196,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         for kind, values in (("offsets", offsets), ("docs", np.concatenate(ids))):
             with out.open_output_stream(f"{path}/{part}.{kind}") as file:
                 file.write(values.astype(values.dtype.newbyteorder("<")).tobytes())
-        yield pd.DataFrame({"number": [number], "part": [part], "n_docs": [len(offsets) - 1],
-                            "n_ids": [int(offsets[-1])], "dtype": [encoder.dtype.str]})
+        yield pa.RecordBatch.from_pydict({"number": pa.array([number], pa.int32()), "part": [part], "n_docs": [len(offsets) - 1],
+                                          "n_ids": [int(offsets[-1])], "dtype": [encoder.dtype.str]})
 
     key = F.coalesce(F.col(f"`{id_column}`").cast("long"), F.lit(NULL_ID)).alias("id")
     texts = docs.select(key, F.coalesce(F.col(f"`{text_column}`"), F.lit("")).alias("text"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = texts.repartitionByRange(parts, "id").sortWithinPartitions("id")
-    written = ordered.mapInPandas(write_part, "number int, part string, n_docs long, n_ids long, dtype string")
+    written = ordered.mapInArrow(write_part, "number int, part string, n_docs long, n_ids long, dtype string")
     index, n_docs, n_ids = [], 0, 0
     for row in sorted(written.collect()):  # one row per part
         index.append({"part": row.part, "dtype": row.dtype, "docs_before": n_docs, "ids_before": n_ids})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 import string
 from collections.abc import Callable, Iterable
@@ -38,3 +39,42 @@ class PartedWords:
         found = [(m[1], plain(m[2]), m[3]) if (m := match(word)) else ("", word, "") for word in words]
         ids = self.memo.values_of(set().union(*found))
         return [ids[before] + ids[letters] + ids[after] for before, letters, after in found]
+
+
+class SpacedParts:
+    """Puts spaces between the parts of a text, so that its ids are those of the parts one after another.
+
+    Punctuation is parted from letters and digits where the vocabulary parts it too, and case is
+    dropped only if the vocabulary drops it.  What holds apostrophes, other letters or signs, or one
+    of the ``special`` strings stays together up to the next white space."""
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], special: Iterable[str]):
+        self.special = [s.lower() for s in special]
+        marks = [c for c in string.punctuation if c != "'" and not any(c in s for s in self.special)]
+        beside = ["", "of", "2"]
+        if any(s.isalnum() for s in self.special):
+            marks = []
+        ids = dict(zip(beside + marks, encode(beside + marks)))
+        forms = list(itertools.product(beside, marks, beside))
+        wrong = {form[1] for form, found in zip(forms, encode(["".join(f) for f in forms])) if found != b"".join(map(ids.get, form))}
+        self.marks = [c for c in marks if c not in wrong]
+        as_is, lower = encode([LETTERS, LETTERS.lower()])
+        self.drops_case = as_is == lower
+        known, mark = f"{UPPER}{LOWER}0-9", re.escape("".join(self.marks))
+        if self.marks:
+            self.crowded = re.compile(f"[{mark}][^{known} \n]|[^{known} \n][{mark}]").search
+            self.parts = re.compile(f"[{known}]++(?![^{mark} \n])|[{mark}]++(?![^{known} \n])|[^ \n]+").findall
+
+    def __call__(self, text: str) -> str:
+        if self.drops_case:
+            try:
+                text.encode("latin-1")  # other letters may have their own rules for case
+                lower = text.lower()
+                text = text if any(s in lower for s in self.special) else lower
+            except UnicodeEncodeError:
+                pass
+        if self.marks and self.crowded(text):
+            return " ".join(self.parts(text))
+        for mark in self.marks:
+            text = text.replace(mark, f" {mark} ")
+        return text.replace("\n", " ")

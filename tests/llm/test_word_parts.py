@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
+
 from idsift.llm.merge_automaton import WordEncoder
 from idsift.llm.token_files import TextEncoder
 
@@ -29,3 +31,20 @@ def test_words_that_differ_in_punctuation_and_case_are_encoded_once():
     encoder._encode = lambda texts: asked.extend(texts) or encode(texts)
     encoder.encode(["Harbour harbour, (harbour) HARBOUR. harbour?!"])
     assert "".join(asked).lower().count("harbour") == 1
+
+
+def test_words_joined_by_punctuation_are_encoded_once():
+    encoder, asked = TextEncoder(definition()), []
+    encode = encoder._encode
+    encoder._encode = lambda texts: asked.extend(texts) or encode(texts)
+    encoder.encode(["harbour-master/harbour\nHarbour=2 3.14-harbour."])
+    assert "".join(asked).lower().count("harbour") == 1
+
+
+def test_columns_of_texts_give_the_ids_of_the_library():
+    encoder, rng = TextEncoder(definition()), random.Random(2)
+    parts = ["harbour", "Ö", "é", "Σ", "2", "3.14", "-", "≠", "'s", ".'", "\n", " ", "\t", "<|ENDOFTEXT|>", "<|endoftext|>", " ", "ª", "µ"]
+    texts = ["", *["".join(rng.choices(parts, k=rng.randrange(1, 40))) for _ in range(400)], ""]
+    ids, edges = encoder.encode_column(pa.array(texts))
+    expected = [found.ids for found in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [ids[start:end].tolist() for start, end in zip(edges, edges[1:])] == expected
