@@ -20,35 +20,47 @@ from idsift.sources import tables as TB
 
 SIDE = 32
 MAX_DISTANCE = 2.0
+# The largest difference of two sums of all bytes, whatever their signs, at that distance.
+REACH = int(MAX_DISTANCE * SIDE * SIDE * 3)
+# Patterns of signs that tell looks apart, and how many of them make up a cell.
+PATTERNS, CELL_PATTERNS = 16, 6
 # Width of a cell; the wider, the fewer cells a picture is looked up in, and the fuller they are.
-CELL = 16.0
-LOOK = "pixels string, small binary, sums array<double>"
+CELL = 3 * REACH
+# Looks, about, that the patterns are fitted to.
+FITTED_LOOKS = 2000
 
 
-def _patterns() -> np.ndarray:
-    """Six patterns of +1 and -1 over a small picture: whole, halves, quarters and stripes."""
-    y, x = np.mgrid[:SIDE, :SIDE]
-    tall, wide = np.where(y < SIDE // 2, 1, -1), np.where(x < SIDE // 2, 1, -1)
-    shapes = (np.ones_like(x), tall, wide, tall * wide, np.where(x // 8 % 2, 1, -1), np.where(y // 8 % 2, 1, -1))
-    return np.stack([np.repeat(s[..., None], 3, axis=2).reshape(-1) for s in shapes]).astype(float)
+def fitted_patterns(looks: np.ndarray) -> np.ndarray:
+    """Rows of +1 and -1 along which the looks differ most, each after what the earlier ones explain.
+
+    They only decide how few looks have to be compared.  Sums with any signs keep close looks close."""
+    left = looks.astype(np.float32) - (looks.mean(axis=0, dtype=np.float32) if len(looks) else 0)
+    rng, found = np.random.default_rng(0), []
+    for _ in range(PATTERNS):
+        signs = rng.choice(np.array([-1, 1], np.float32), left.shape[1])
+        for _ in range(12):
+            signs = np.where((left @ signs) @ left < 0, -1, 1).astype(np.float32)
+        found.append(signs)
+        along = left @ signs
+        left -= np.outer(along, along @ left / max(along @ along, 1))
+    return np.array(found, np.int64)
 
 
 def _look_column():
     ship_package()
-    patterns = _patterns()
 
-    @F.pandas_udf(LOOK)
+    @F.pandas_udf("pixels string, small binary")
     def look(contents: pd.Series) -> pd.DataFrame:
         rows = []
         for content in contents:
             image = imaging.try_decode_rgb(content)
             if image is None:
-                rows.append((None, None, None))
+                rows.append((None, None))
                 continue
             small = imaging.resize_bilinear(image, SIDE, SIDE)
             pixels = hashlib.sha256(repr(image.shape).encode() + image.tobytes()).hexdigest()
-            rows.append((pixels, small.tobytes(), patterns @ small.reshape(-1) / small.size))
-        return pd.DataFrame(rows, columns=["pixels", "small", "sums"])
+            rows.append((pixels, small.tobytes()))
+        return pd.DataFrame(rows, columns=["pixels", "small"])
 
     return look.asNondeterministic()
 
@@ -59,6 +71,44 @@ def _distance(left: pd.Series, right: pd.Series) -> pd.Series:
                       for a, b in zip(left, right)], dtype=float)
 
 
+def _stored(frame: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def close_looks(looks: DataFrame) -> DataFrame:
+    """(look, other, distance) for all pairs of distinct (look, small) at a distance of at most 2, both ways round."""
+    n = looks.count()
+    sample = looks.where(F.pmod(F.xxhash64("look"), F.lit(max(n, 1))) < FITTED_LOOKS).select("small").collect()
+    patterns = fitted_patterns(np.frombuffer(b"".join(row.small for row in sample), np.uint8).reshape(-1, SIDE * SIDE * 3))
+
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def sums(smalls: pd.Series) -> pd.Series:
+        return pd.Series([patterns @ np.frombuffer(small, np.uint8) for small in smalls])
+
+    names = [f"s{i}" for i in range(PATTERNS)]
+    summed = looks.select("look", sums.asNondeterministic()("small").alias("s"))
+    summed = _stored(summed.select("look", *[F.get("s", F.lit(i)).alias(name) for i, name in enumerate(names)]), "look-sums")
+
+    def cell(shifts: tuple[int, ...]):
+        return F.xxhash64(*[F.floor((F.col(name) + shift) / CELL) for name, shift in zip(names, shifts)])
+
+    corners = [cell(shifts) for shifts in itertools.product((-REACH, REACH), repeat=CELL_PATTERNS)]
+    asked = summed.select("*", F.explode(F.array_distinct(F.array(*corners))).alias("cell"))
+    held = summed.select(F.col("look").alias("other"), *[F.col(name).alias(f"other_{name}") for name in names],
+                         cell((0,) * CELL_PATTERNS).alias("cell"))
+    near = F.col("look") < F.col("other")
+    for name in reversed(names):
+        near = (F.abs(F.col(name) - F.col(f"other_{name}")) <= REACH) & near
+    # Only the pairs that are left need the pictures.
+    pairs = asked.join(held, "cell").where(near).select("look", "other")
+    pairs = pairs.join(looks, "look").join(looks.select(F.col("look").alias("other"), F.col("small").alias("other_small")), "other")
+    close = pairs.select("look", "other", _distance("small", "other_small").alias("distance")).where(F.col("distance") <= MAX_DISTANCE)
+    ways = F.array(F.struct("look", "other", "distance"), F.struct(F.col("other").alias("look"), F.col("look").alias("other"), "distance"))
+    return close.select(F.inline(ways))
+
+
 def find_reused(images: DataFrame) -> DataFrame:
     """Per image and set, the closest other image of that set at a distance of at most 2.
 
@@ -67,35 +117,20 @@ def find_reused(images: DataFrame) -> DataFrame:
     holds another image with the same pixels at full size.  Images that cannot be decoded
     are left out.
 
-    A picture's bytes, summed with signs and divided by their number, differ by no more than
-    its distance to another.  Six such sums place each look in a cell, and every look is
-    compared with the cells within reach, so no close one is missed.  Images with the same
-    look are one entry of that search, however many they are."""
-    spark = images.sparkSession
-    path = scratch_path(spark, "looks")
+    A picture's bytes, summed with signs, differ by no more than those of another do in
+    total.  Such sums place each look in a cell, and every look is compared with the cells
+    within reach, so no close one is missed.  The signs are fitted to a sample of the looks,
+    so that few are in reach of each other.  Images with the same look are one entry of that
+    search, however many they are."""
     looks = spread(images).select("source", "image_set", _look_column()("content").alias("l")).select("source", "image_set", "l.*")
-    looks.where("small is not null").withColumn("look", F.sha2("small", 256)).write.parquet(path)
-    looks = spark.read.parquet(path)
+    looks = _stored(looks.where("small is not null").withColumn("look", F.sha2("small", 256)), "looks")
 
     # Per set and look, two of its images are enough to name one that is not the image itself.
-    named = looks.groupBy("image_set", "look").agg(
-        F.min("source").alias("first"), F.max("source").alias("last"), F.first("small").alias("small"), F.first("sums").alias("sums"))
-    own = looks.groupBy("look").agg(F.first("small").alias("small"), F.first("sums").alias("sums"))
-    home = F.transform("sums", lambda s: F.floor(s / CELL))
-    low = F.transform("sums", lambda s: F.floor((s - MAX_DISTANCE) / CELL))
-    high = F.transform("sums", lambda s: F.floor((s + MAX_DISTANCE) / CELL))
-    corners = [F.array(*[F.get(high if side else low, F.lit(i)) for i, side in enumerate(sides)])
-               for sides in itertools.product((0, 1), repeat=len(_patterns()))]
-    asked = own.select("look", "small", "sums", F.explode(F.array_distinct(F.array(*corners))).alias("cell"))
-    held = named.select("image_set", F.col("look").alias("other"), F.col("small").alias("other_small"),
-                        F.col("sums").alias("other_sums"), home.alias("cell"))
-    near = F.forall(F.zip_with("sums", "other_sums", lambda a, b: F.abs(a - b)), lambda gap: gap <= MAX_DISTANCE)
-    met = asked.join(held, "cell").where((F.col("look") != F.col("other")) & near)
-    close = met.select("look", "image_set", "other", _distance("small", "other_small").alias("distance")).where(F.col("distance") <= MAX_DISTANCE)
-    closest = close.groupBy("look", "image_set").agg(F.min(F.struct("distance", "other")).alias("c"))
-    closest = closest.select("look", F.col("image_set").alias("found_in"), "c.distance", F.col("c.other").alias("other"))
+    named = looks.groupBy("image_set", "look").agg(F.min("source").alias("first"), F.max("source").alias("last"))
+    close = close_looks(_stored(looks.groupBy("look").agg(F.first("small").alias("small")), "distinct-looks"))
     names = named.select(F.col("image_set").alias("found_in"), F.col("look").alias("other"), F.col("first").alias("match"))
-    others = closest.join(names, ["found_in", "other"]).select("look", "found_in", "match", "distance")
+    closest = close.join(names, "other").groupBy("look", "found_in").agg(F.min(F.struct("distance", "other", "match")).alias("c"))
+    others = closest.select("look", "found_in", "c.match", "c.distance")
 
     # An image with the same look is the closest of all, unless it is the image itself.
     same = looks.select("source", "look").join(named.select("look", F.col("image_set").alias("found_in"), "first", "last"), "look")

@@ -42,3 +42,13 @@ def test_reused_pictures_match_all_pairs(spark):
 
 def test_no_images_give_no_rows(spark):
     assert reuse.find_reused(spark.createDataFrame([], "source string, image_set string, content binary")).count() == 0
+
+
+def test_few_looks_of_equal_brightness_are_in_reach_of_each_other():
+    """Made-up cards that have all halves, quarters and stripes alike, but not their tiles."""
+    random = np.random.default_rng(3)
+    tiles = random.choice([-30, 30], (400, 8, 1, 8, 1, 3)) * np.array([1, 1, -1, -1]).reshape(1, 1, 1, 1, 4, 1)
+    looks = (128 + np.repeat(tiles, 4, axis=2)).reshape(400, -1)
+    sums = looks.astype(np.int64) @ reuse.fitted_patterns(looks).T
+    near = (np.abs(sums[:, None] - sums[None]) <= reuse.REACH).all(axis=2)
+    assert near.sum() - len(looks) < 0.01 * len(looks) ** 2
