@@ -26,10 +26,12 @@ import json
 import os
 import re
 import struct
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from string import ascii_lowercase
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,12 +39,14 @@ from tokenizers import Tokenizer
 
 from idsift.llm.shared import documents
 from idsift.llm.word_memo import WordMemo
-from idsift.llm.word_parts import PartedWords
-from idsift.operators.row_results import row_udf
+from idsift.llm.word_parts import SpacedParts, ids_by_part
 from idsift.session import ship_package
 
-# Encoded words that a worker remembers, and as many parts of words.
-REMEMBERED_WORDS = 150_000
+# Encoded parts of words that a worker remembers.
+REMEMBERED_PARTS = 200_000
+# Texts or ids that a worker turns over at a time, unless a single one is larger.
+BYTES_AT_A_TIME = 2 << 20
+IDS = np.dtype("<u4")
 
 
 class MergeAutomaton:
@@ -149,7 +153,8 @@ class WordEncoder:
         self.automaton = MergeAutomaton(model["vocab"], merges, model["end_of_word_suffix"] or "")
         self.special = {token.content: number for number, token in rules.get_added_tokens_decoder().items()}
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.memo = WordMemo(PartedWords(self._encode_words, self.special, REMEMBERED_WORDS), REMEMBERED_WORDS)
+        self.spaced = SpacedParts(self._encode_words, self.special)
+        self.memo = WordMemo(self._encode_words, REMEMBERED_PARTS)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         joined = " ".join(words)
@@ -174,14 +179,17 @@ class WordEncoder:
                     ids += self.automaton.encode(piece)
         return ids
 
+    def encode_column(self, texts: pa.Array) -> pa.Array:
+        """Every text's ids as unsigned 32-bit little-endian integers."""
+        ids, edges = ids_by_part(texts, self.spaced, self.memo, IDS)
+        return pa.array([ids[start:end].tobytes() for start, end in zip(edges, edges[1:])], pa.binary())
+
     def encode(self, text: str) -> bytes:
-        """Ids as unsigned 32-bit little-endian integers."""
-        words = [word for word in text.replace("\n", " ").split(" ") if word]
-        return b"".join(map(self.memo.values_of(set(words)).__getitem__, words))
+        return self.encode_column(pa.array([text]))[0].as_py()
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
-_LABELS: dict[str, dict[int, str]] = {}
+_LABELS: dict[str, pa.Array] = {}
 
 
 def word_encoder(definition: str) -> WordEncoder:
@@ -191,14 +199,32 @@ def word_encoder(definition: str) -> WordEncoder:
     return _ENCODERS[definition]
 
 
-def arc_labels(definition: str) -> dict[int, str]:
-    """What each id stands for, special tokens included."""
+def arc_labels(definition: str) -> pa.Array:
+    """What each id stands for, special tokens included, at the id's place."""
     if definition not in _LABELS:
         vocabulary = Tokenizer.from_str(definition).get_vocab(with_added_tokens=True)
-        _LABELS[definition] = {number: token for token, number in vocabulary.items()}
+        labels = {number: token for token, number in vocabulary.items()}
+        _LABELS[definition] = pa.array([labels.get(number) for number in range(max(labels, default=-1) + 1)], pa.string())
     return _LABELS[definition]
 
 
+def decode_column(labels: pa.Array, packed: pa.Array) -> pa.Array:
+    """The labels of every row's ids, parted by spaces."""
+    ends = np.append(0, np.cumsum(pc.binary_length(packed).to_numpy(), dtype=np.int64)) // IDS.itemsize
+    ids = np.frombuffer(b"".join(packed.to_pylist()), IDS)
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), labels.take(pa.array(ids))), " ")
+
+
+def _in_small_parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The rows of all batches, a few megabytes at a time, so that their results leave the worker early."""
+    for batch in batches:
+        full = np.cumsum(pc.binary_length(batch).to_numpy(), dtype=np.int64) // BYTES_AT_A_TIME
+        edges = [0, *(np.flatnonzero(np.diff(full)) + 1).tolist(), len(batch)]
+        for start, end in zip(edges, edges[1:]):
+            yield batch.slice(start, end - start)
+        del batch  # before the next one comes
+
+
 def _definition(spark: SparkSession, tokenizer_file: str):
     ship_package(spark)
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -209,9 +235,10 @@ def with_token_ids(docs: DataFrame, tokenizer_file: str, text_column: str = "tex
     """Add every whole text's ids, packed as unsigned 32-bit little-endian integers."""
     definition = _definition(docs.sparkSession, tokenizer_file)
 
-    @row_udf(T.BinaryType())
-    def encode(text: str) -> bytes:
-        return word_encoder(definition.value).encode(text)
+    @F.arrow_udf(T.BinaryType())
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = word_encoder(definition.value)
+        yield from map(encoder.encode_column, _in_small_parts(batches))
 
     # Else Spark would encode again for every step that reads the ids.
     encode = encode.asNondeterministic()
@@ -222,9 +249,11 @@ def with_decoded_text(encoded: DataFrame, tokenizer_file: str, ids_column: str =
     """Add the tokens' labels, parted by spaces, which is how a vocabulary without a decoder joins them."""
     definition = _definition(encoded.sparkSession, tokenizer_file)
 
-    @row_udf(T.StringType())
-    def decode(ids: bytes) -> str:
-        return " ".join(map(arc_labels(definition.value).__getitem__, np.frombuffer(ids, "<u4").tolist()))
+    @F.arrow_udf(T.StringType())
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        labels = arc_labels(definition.value)
+        for part in _in_small_parts(batches):
+            yield decode_column(labels, part)
 
     return encoded.withColumn(name, decode(F.col(f"`{ids_column}`")))
 

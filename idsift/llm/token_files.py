@@ -33,7 +33,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +42,7 @@ from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from idsift.llm.shared import documents
 from idsift.llm.word_memo import WordMemo
-from idsift.llm.word_parts import LETTERS, LOWER, SpacedParts
+from idsift.llm.word_parts import LETTERS, LOWER, SpacedParts, ids_by_part
 from idsift.session import scratch_path, ship_package
 
 NULL_ID = -(1 << 63)
@@ -136,18 +135,7 @@ class TextEncoder:
             found = self._encode(texts.to_pylist())
             sizes = np.array([len(one) for one in found], np.int64) // self.dtype.itemsize
             return np.frombuffer(b"".join(found), self.dtype), np.append(0, np.cumsum(sizes))
-        split = pc.split_pattern(pa.array([self.spaced(text) for text in texts.to_pylist()], pa.large_string()), " ")
-        parts = pc.dictionary_encode(split.flatten())
-        distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = self.memo.values_of(set(distinct))
-        found = [ids[part] for part in distinct]
-        sizes = np.array([len(one) for one in found], np.int64) // self.dtype.itemsize
-        # Every part of the texts takes its ids from where the distinct parts have them.
-        at = parts.indices.to_numpy()
-        taken = sizes[at]
-        starts = np.append(0, np.cumsum(taken))
-        source = np.repeat((np.cumsum(sizes) - sizes)[at] - starts[:-1], taken) + np.arange(starts[-1])
-        return np.frombuffer(b"".join(found), self.dtype)[source], starts[split.offsets.to_numpy()]
+        return ids_by_part(texts, self.spaced, self.memo, self.dtype)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         ids, edges = self.encode_column(pa.array(texts, pa.string()))

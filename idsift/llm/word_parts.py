@@ -7,40 +7,16 @@ import re
 import string
 from collections.abc import Callable, Iterable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from idsift.llm.word_memo import WordMemo
 
 UPPER, LOWER = "A-ZÀ-ÖØ-Þ", "a-zß-öø-ÿ"
 LETTERS = "".join(chr(c) for c in range(256) if re.match(f"[{UPPER}{LOWER}]", chr(c)))
 
 
-class PartedWords:
-    """Encodes words, each distinct part of them once as long as it is remembered.
-
-    Most new words of a text are known ones with other punctuation around them, or in another
-    case.  Only punctuation that the vocabulary parts from letters is taken off, and case is
-    dropped only if the vocabulary drops it.  Other words are encoded as they are: those with
-    other letters, digits or apostrophes, and those that may hold one of the ``special`` strings."""
-
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], special: Iterable[str], limit: int):
-        special = set(special)
-        marks = [c for c in string.punctuation if c != "'" and not any(c in s for s in special)]
-        before, after, alone = (encode([form.format(c) for c in marks]) for form in ("{}of", "of{}", "{}"))
-        of, as_is, lower = encode(["of", LETTERS, LETTERS.lower()])
-        apart = [c for c, b, a, m in zip(marks, before, after, alone) if b == m + of and a == of + m]
-        edge = f"[{re.escape(''.join(apart))}]*" if apart else ""
-        self.match = re.compile(f"({edge})([{UPPER}{LOWER}]+)({edge})").fullmatch
-        if any(s.isalpha() for s in special):
-            self.match = lambda word: None
-        self.plain = str.lower if as_is == lower else str
-        self.memo = WordMemo(encode, limit)
-
-    def __call__(self, words: list[str]) -> list[bytes]:
-        match, plain = self.match, self.plain
-        found = [(m[1], plain(m[2]), m[3]) if (m := match(word)) else ("", word, "") for word in words]
-        ids = self.memo.values_of(set().union(*found))
-        return [ids[before] + ids[letters] + ids[after] for before, letters, after in found]
-
-
 class SpacedParts:
     """Puts spaces between the parts of a text, so that its ids are those of the parts one after another.
 
@@ -78,3 +54,21 @@ class SpacedParts:
         for mark in self.marks:
             text = text.replace(mark, f" {mark} ")
         return text.replace("\n", " ")
+
+
+def ids_by_part(texts: pa.Array, spaced: SpacedParts, memo: WordMemo, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts one after another, and where each text starts and, last, where they end.
+
+    ``memo`` gives the ids of a part as bytes; each distinct part of the texts is looked up once."""
+    split = pc.split_pattern(pa.array([spaced(text) for text in texts.to_pylist()], pa.large_string()), " ")
+    parts = pc.dictionary_encode(split.flatten())
+    distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+    ids = memo.values_of(set(distinct))
+    found = [ids[part] for part in distinct]
+    sizes = np.array([len(one) for one in found], np.int64) // dtype.itemsize
+    # Every part of the texts takes its ids from where the distinct parts have them.
+    at = parts.indices.to_numpy()
+    taken = sizes[at]
+    starts = np.append(0, np.cumsum(taken))
+    source = np.repeat((np.cumsum(sizes) - sizes)[at] - starts[:-1], taken) + np.arange(starts[-1])
+    return np.frombuffer(b"".join(found), dtype)[source], starts[split.offsets.to_numpy()]
