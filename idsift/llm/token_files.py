@@ -177,6 +177,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                     file.write(np.insert(encoded, edges[1:], end_id).tobytes())
                     lengths.append((np.diff(edges) + 1).astype(np.uint64))
                 del batch  # before the next one comes
+        pa.default_memory_pool().release_unused()  # an idle worker would keep it from the next job
         if not ids:
             out.delete_file(f"{path}/{part}.ids")
             return
